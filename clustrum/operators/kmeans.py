@@ -73,17 +73,16 @@ class CentroidModel:
 def extreme_rows(df: DataFrame, features: Sequence[str], key: str) -> list[list[float]]:
     """Feature vectors of the rows with the least and the greatest first feature.
 
-    Ties go to the lowest key.  One aggregation with partial aggregates.
+    Ties go to the lowest key.  Each is an ordered limit of one row
+    (``TakeOrderedAndProject``): a local top-1 per partition, then a merge.
     """
-    first = F.col(features[0]).cast("double")
-    vec = F.array(*[F.col(f).cast("double") for f in features])
-    row = df.agg(
-        F.min(F.struct(first.alias("f"), F.col(key).alias("k"), vec.alias("v"))).alias("lo"),
-        F.max(F.struct(first.alias("f"), (-F.col(key)).alias("k"), vec.alias("v"))).alias("hi"),
-    ).first()
-    if row["lo"] is None:
+    first = F.col(features[0])
+    vec = F.array(*[F.col(f).cast("double") for f in features]).alias("v")
+    lo = df.orderBy(first.asc(), F.col(key).asc()).select(vec).limit(1).collect()
+    hi = df.orderBy(first.desc(), F.col(key).asc()).select(vec).limit(1).collect()
+    if not lo:
         raise ValueError("cannot fit centres: no rows")
-    return [list(row["lo"]["v"]), list(row["hi"]["v"])]
+    return [list(lo[0]["v"]), list(hi[0]["v"])]
 
 
 def cluster_sums(df: DataFrame, features: Sequence[str], centers, extra_group=None):

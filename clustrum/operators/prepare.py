@@ -106,7 +106,8 @@ def standardize_with(df: DataFrame, stats: dict, features: Sequence[str],
 
 
 def standardize_by(df: DataFrame, features: Sequence[str], by: Sequence[str] | str,
-                   prefix: str = "z_", stats: DataFrame | None = None) -> DataFrame:
+                   prefix: str = "z_", stats: DataFrame | None = None,
+                   salt_key: str | None = None) -> DataFrame:
     """Z-score every group with its own statistics.
 
     The statistics table has one row per group; it is broadcast when small
@@ -115,7 +116,7 @@ def standardize_by(df: DataFrame, features: Sequence[str], by: Sequence[str] | s
     by = [by] if isinstance(by, str) else list(by)
     if stats is None:
         stats = feature_stats(df, features, by)
-    joined = join_small(df, stats.drop("n"), by)
+    joined = join_small(df, stats.drop("n"), by, salt_key=salt_key)
     out = joined.withColumns({
         f"{prefix}{f}": zscore(f, F.col(f"mean_{f}"), F.col(f"std_{f}")) for f in features})
     return out.drop(*[f"mean_{f}" for f in features], *[f"std_{f}" for f in features])

@@ -597,3 +597,25 @@ def load_room_readings(spark: SparkSession, folder: str, out_dir: str | None = N
         "rows_read bigint, ids_read bigint, copies_dropped bigint, ids_quarantined bigint",
     ).write.mode("overwrite").parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/clean").select(*[f.name for f in raw.schema.fields])
+
+
+def per_room_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """A separate two-centre clustering of every room's training readings.
+
+    Each room's readings are z-scored with that room's own statistics and
+    all rooms are fitted together (see :mod:`clustrum.operators.grouped_kmeans`);
+    the shared hall, with a large share of all rows, is just one group.
+    Rooms with fewer than two distinct readings are skipped.
+    """
+    from clustrum.operators.grouped_kmeans import assign_grouped, fit_grouped_kmeans
+    from clustrum.operators.prepare import standardize_by
+    train = _train(occupancy_rows(readings(spark, folder)))
+    z = standardize_by(train, FEATURES, "room", salt_key="id").select("room", "id", *Z) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    centers = fit_grouped_kmeans(z, "room", Z, "id")
+    scored = assign_grouped(z, centers, "room", Z, "id")
+    return scored.groupBy("room").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("cluster") == 0).alias("size0"),
+        F.count_if(F.col("cluster") == 1).alias("size1"),
+        F.sum("sq").alias("cost"))

@@ -42,12 +42,22 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` with a lookup table, broadcasting it only when it is small.
-
-    The lookup side is counted first; above ``max_rows`` rows the join is
-    left to the planner (a shuffle join), so broadcast size stays bounded.
+               max_rows: int = BROADCAST_MAX_ROWS, salt_key: str | None = None,
+               salt_buckets: int = 64) -> DataFrame:
+    """Join ``big`` with a lookup table (one row per key), broadcasting it when small.
+
+    The lookup side is counted first.  Up to ``max_rows`` rows it is
+    broadcast, so the big side is never shuffled.  Above that the join is
+    a shuffle join; with ``salt_key`` the big side is spread over
+    ``salt_buckets`` sub-keys per key (a hash of ``salt_key``) and the
+    lookup rows are repeated once per sub-key, so a hot key does not land
+    in a single task.
     """
+    on = [on] if isinstance(on, str) else list(on)
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    if salt_key is None:
+        return big.join(small, on, how)
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_key)), F.lit(salt_buckets)))
+    spread = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    return salted.join(spread, on + ["_salt"], how).drop("_salt")
