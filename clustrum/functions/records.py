@@ -11,14 +11,15 @@ field 1 (unquoted) is an integer that fits in 64 bits, and fields 3-7 are
 finite numbers.  Keys are cast from text to ``bigint`` directly, so keys
 beyond 2^53 keep every digit.
 
-All parsing is native column expressions; fixed positions are extracted
-with ``element_at`` rather than higher-order functions so they stay in
-generated code.
+All parsing is native column expressions (no regular expression except
+the integer check of the short key field); fixed positions are extracted
+with ``try_element_at`` rather than higher-order functions so they stay
+in generated code.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clustrum.functions.columns import col, is_finite
@@ -34,47 +35,49 @@ _INTEGER = r"^[+-]?[0-9]+$"
 
 
 def strip_line_end(value) -> Column:
-    """Drop one trailing ``\\r\\n``, ``\\n`` or ``\\r``."""
-    return F.regexp_replace(col(value), r"(\r\n|\n|\r)\z", "")
+    """Drop one trailing ``\\r\\n``, ``\\n`` or ``\\r`` (plain string functions, no regex)."""
+    v = col(value)
+    n = F.length(v)
+    return (F.when(v.endswith("\r\n"), F.substring(v, F.lit(1), n - 2))
+            .when(v.endswith("\n") | v.endswith("\r"), F.substring(v, F.lit(1), n - 1))
+            .otherwise(v))
 
 
 def unquote(c) -> Column:
     """Remove one pair of surrounding double quotes."""
-    return F.regexp_replace(col(c), r'^"(.*)"$', "$1")
+    c = col(c)
+    n = F.length(c)
+    return F.when(c.startswith('"') & c.endswith('"') & (n >= 2),
+                  F.substring(c, F.lit(2), n - 2)).otherwise(c)
 
 
-def parse_record(value) -> Column:
-    """A struct ``(id bigint, features array<double>, valid boolean, reason string, header boolean)``.
+def parse_records(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add the parsed record: ``id``, ``features``, ``valid``, ``reason`` and ``header``.
 
-    ``reason`` is null for valid lines; otherwise it names the first check
-    that failed: ``width``, ``key`` or ``feature``.
+    The line is split once into a helper column and every field is read
+    from it, so the split is not repeated per field.  ``reason`` is null
+    for valid lines; otherwise ``header``, ``width``, ``key`` or ``feature``.
     """
-    line = strip_line_end(value)
-    parts = F.split(line, ",")
-    n = F.size(parts)
+    parts = df.withColumn("_parts", F.split(strip_line_end(value), ","))
 
     def field(i):
-        return F.trim(F.try_element_at(parts, F.lit(i)))
+        return F.trim(F.try_element_at(F.col("_parts"), F.lit(i)))
 
-    key_text = unquote(field(1))
-    key_ok = key_text.rlike(_INTEGER)
-    key = F.when(key_ok, key_text.try_cast("bigint"))
+    parts = parts.withColumn("_key", unquote(field(1)))
+    key = F.when(F.col("_key").rlike(_INTEGER), F.col("_key").try_cast("bigint"))
     feats = [field(i).try_cast("double") for i in FEATURE_FIELDS]
     feats_ok = F.lit(True)
     for f in feats:
         feats_ok = feats_ok & is_finite(f)
-    width_ok = n == RECORD_WIDTH
+    width_ok = F.size("_parts") == RECORD_WIDTH
     valid = width_ok & key.isNotNull() & feats_ok
-    reason = (F.when(~width_ok, F.lit("width"))
-              .when(key.isNull(), F.lit("key"))
-              .when(~feats_ok, F.lit("feature")))
-    header = unquote(field(1)) == HEADER_KEY
-    return F.struct(
-        F.when(valid, key).alias("id"),
-        F.when(valid, F.array(*feats)).alias("features"),
-        valid.alias("valid"),
-        F.when(header, F.lit("header")).otherwise(reason).alias("reason"),
-        header.alias("header"))
+    header = F.col("_key") == HEADER_KEY
+    reason = (F.when(header, F.lit("header")).when(~width_ok, F.lit("width"))
+              .when(key.isNull(), F.lit("key")).when(~feats_ok, F.lit("feature")))
+    out = parts.withColumns({"valid": valid, "header": header, "reason": reason})
+    out = out.withColumns({"id": F.when(F.col("valid"), key),
+                           "features": F.when(F.col("valid"), F.array(*feats))})
+    return out.drop("_parts", "_key")
 
 
 def positional_features(value) -> Column:

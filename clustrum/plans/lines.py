@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clustrum.functions.columns import utc_datetime_text
-from clustrum.functions.records import decode_utf8, parse_record, positional_features, render_record
+from clustrum.functions.records import decode_utf8, parse_records, positional_features, render_record
 from clustrum.operators.prepare import OCCUPANCY_FEATURES
 from clustrum.plans.common import occupancy_rows
-from clustrum.session import new_work_dir
+from clustrum.session import new_work_dir, spread
 from clustrum.sources.tables import read_table
 from clustrum.sources.topic import to_messages, write_message_files
 
@@ -24,21 +24,21 @@ TOPIC = "room-readings"
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "reading_lines")
+    return spread(read_table(spark, folder, "reading_lines"))
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "sensor_messages")
+    return spread(read_table(spark, folder, "sensor_messages"))
 
 
 def parsed_lines(df: DataFrame) -> DataFrame:
     """Lines with the parsed record fields ``id``, ``features``, ``valid``, ``reason``, ``header``."""
-    return df.withColumn("_r", parse_record("value")).select("*", "_r.*").drop("_r")
+    return parse_records(df, "value")
 
 
 def parsed_messages(df: DataFrame) -> DataFrame:
     """Topic rows with their value decoded as UTF-8 and parsed as a record."""
-    return df.withColumn("_r", parse_record(decode_utf8("value"))).select("*", "_r.*").drop("_r")
+    return parse_records(df.withColumn("_text", decode_utf8("value")), "_text").drop("_text")
 
 
 def parse_features(spark: SparkSession, folder: str) -> DataFrame:

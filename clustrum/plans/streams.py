@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clustrum.operators.report import top_n_per_group
 from clustrum.plans.common import TEST_SPLITS, TRAIN, Z, occupancy_rows
-from clustrum.session import new_work_dir
+from clustrum.session import new_work_dir, spread
 from clustrum.sources.tables import ROOM_READINGS_SCHEMA, read_table, table_path
 from clustrum.streaming.kmeans import (
     StreamingKMeans, assign_nearest, first_records, parse_lines, parse_messages, update_with,
@@ -32,7 +32,7 @@ TOPIC_DECAY = 0.1
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "reading_lines")
+    return spread(read_table(spark, folder, "reading_lines"))
 
 
 def history_lines(all_lines: DataFrame) -> DataFrame:

@@ -61,3 +61,16 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     salted = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_key)), F.lit(salt_buckets)))
     spread = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted.join(spread, on + ["_salt"], how).drop("_salt")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a frame over the available cores when it has fewer partitions.
+
+    Small inputs (a single file, a single row group) arrive as one
+    partition; CPU-heavy per-row work such as parsing then runs in one
+    task.  Large inputs already have many partitions and pass unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -5,23 +5,27 @@ storage::
 
     root/warm        warm-start centres, unit weights (state version 0)
     root/state       model versions: 0 after the history, v + 1 after batch v
-    root/output      scored records, partitioned by batch_id
-    root/quarantine  unusable records with a reason, partitioned by batch_id
-    root/used        the centres each batch was scored with, by batch_id
+                     (when learning, version v is what batch v was scored with)
+    root/records     every record of a batch, partitioned by batch_id: scored
+                     ones with their cluster and the model version that
+                     scored them, unusable ones with a reason
     root/checkpoint  Structured Streaming offsets and de-duplication state
 
 Before the stream starts, the history is fitted (two-centre Lloyd from
 the extreme first features) and folded into the model once with the
 decay.  Each micro-batch is then handled in ``foreachBatch``:
 
-1. records are parsed; unusable ones go to the quarantine;
+1. records are parsed; unusable ones are kept with a reason (quarantine);
 2. a record key already seen in an earlier batch is dropped by the
    stream's own checkpointed de-duplication state;
-3. records are scored against model version ``batch_id``;
-4. scored rows and the centres used are written, overwriting that
-   batch's partitions;
+3. records are scored against model version ``batch_id`` (always version
+   0 when only scoring);
+4. all records of the batch are written in one pass, overwriting that
+   batch's partition;
 5. with ``learn=True`` the per-cluster counts and sums (k rows) update the
-   model; version ``batch_id + 1`` is written, again by overwrite.
+   model and version ``batch_id + 1`` is written, again by overwrite.
+   Every record carries the model version it was scored with, so the
+   centres used by any batch are a lookup in the state table.
 
 A replayed batch therefore rewrites exactly the same partitions, and the
 decay is never applied twice.  The model is global, not keyed, so no
@@ -37,7 +41,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clustrum.functions.columns import nearest_center
-from clustrum.functions.records import decode_utf8, parse_record
+from clustrum.functions.records import decode_utf8, parse_records
 from clustrum.operators.kmeans import extreme_rows, lloyd
 from clustrum.streaming.state import (
     StreamState, batch_sums, decayed_update, read_version, write_version)
@@ -58,12 +62,12 @@ def assign_nearest(df: DataFrame, state: StreamState, features: str = "features"
 
 def parse_lines(df: DataFrame) -> DataFrame:
     """Line rows (``value`` string) with the parsed record columns."""
-    return df.withColumn("_r", parse_record("value")).select("*", "_r.*").drop("_r")
+    return parse_records(df, "value")
 
 
 def parse_messages(df: DataFrame) -> DataFrame:
     """Topic rows (``value`` bytes) with the parsed record columns."""
-    return df.withColumn("_r", parse_record(decode_utf8("value"))).select("*", "_r.*").drop("_r")
+    return parse_records(df.withColumn("_text", decode_utf8("value")), "_text").drop("_text")
 
 
 def first_records(parsed: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -109,6 +113,7 @@ class StreamingKMeans:
         self.parse = parse
         self.preview_rows = preview_rows
         self.after_outputs = after_outputs
+        self._cached: tuple[int, StreamState] | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -145,29 +150,39 @@ class StreamingKMeans:
         key = F.when(F.col("valid"), F.concat(F.lit("k:"), F.col("id").cast("string"))).otherwise(own)
         return parsed.withColumn("_record_key", key).dropDuplicates(["_record_key"])
 
-    def _write_partition(self, df: DataFrame, name: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path(name)))
+    def _write_partition(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Replace the folder of one batch: ``<root>/<name>/batch_id=<n>``.
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        state = read_version(self.spark, self.path("state"), batch_id)
+        Overwriting exactly that folder makes a replayed batch idempotent
+        without a dynamic-partition commit over the whole table.
+        """
+        (df.drop("batch_id").write.mode("overwrite")
+         .parquet(f"{self.path(name)}/batch_id={int(batch_id)}"))
+
+    def model_for(self, batch_id: int) -> StreamState:
+        """The model a batch is scored with: version ``batch_id`` (version 0 when not learning)."""
+        version = batch_id if self.learn else 0
+        if self._cached is not None and self._cached[0] == version:
+            return self._cached[1]
+        state = read_version(self.spark, self.path("state"), version)
         if state is None:
-            raise RuntimeError(f"model version {batch_id} is missing")
+            raise RuntimeError(f"model version {version} is missing")
+        self._cached = (version, state)
+        return state
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        state = self.model_for(batch_id)
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             bid = F.lit(int(batch_id)).cast("bigint")
-            bad = rows.where(~F.col("valid")).select(
-                bid.alias("batch_id"), *self.record_cols, "reason", "value")
-            self._write_partition(bad, "quarantine")
             scored = assign_nearest(rows.where("valid"), state)
-            out = scored.select(bid.alias("batch_id"), "id", "cluster", *self.record_cols,
-                                "features")
-            self._write_partition(out, "output")
-            used = self.spark.createDataFrame(
-                [(int(batch_id), j, p, float(v), float(state.weights[j]))
-                 for j, c in enumerate(state.centers) for p, v in enumerate(c)],
-                "batch_id bigint, cluster int, position int, value double, weight double")
-            self._write_partition(used.coalesce(1), "used")
+            version = batch_id if self.learn else 0
+            records = assign_nearest(rows, state).select(
+                bid.alias("batch_id"), F.lit(version).cast("bigint").alias("model_version"),
+                *self.record_cols, "id",
+                F.when(F.col("valid"), F.col("cluster")).alias("cluster"), "features",
+                "reason", F.when(~F.col("valid"), F.col("value").cast("string")).alias("value"))
+            self._write_partition(records, "records", batch_id)
             if self.preview_rows:
                 scored.select("id", "cluster").orderBy("id").limit(self.preview_rows).show()
             if self.after_outputs is not None:
@@ -175,9 +190,8 @@ class StreamingKMeans:
             if self.learn:
                 sums = batch_sums(scored, len(state.centers[0]))
                 new = decayed_update(state, sums, self.decay)
-            else:
-                new = state
-            write_version(self.spark, self.path("state"), new, batch_id + 1)
+                write_version(self.spark, self.path("state"), new, batch_id + 1)
+                self._cached = (batch_id + 1, new)
         finally:
             rows.unpersist()
 
@@ -198,11 +212,27 @@ class StreamingKMeans:
 
     # -- results ------------------------------------------------------------
 
+    def _read_batches(self, name: str) -> DataFrame:
+        df = self.spark.read.parquet(self.path(name))
+        return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+
     def output(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("output"))
+        """Scored records: batch_id, record position, id, cluster, features."""
+        return (self._read_batches("records").where(F.col("reason").isNull())
+                .select("batch_id", *self.record_cols, "id", "cluster", "features"))
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("quarantine"))
+        """Unusable records: batch_id, record position, reason, the raw value."""
+        return (self._read_batches("records").where(F.col("reason").isNotNull())
+                .select("batch_id", *self.record_cols, "reason", "value"))
+
+    def used(self) -> DataFrame:
+        """The centres each batch was scored with: its records' model version, resolved."""
+        from clustrum.streaming.state import read_states
+        versions = self._read_batches("records").select("batch_id", "model_version").distinct()
+        states = read_states(self.spark, self.path("state"))
+        return versions.join(states, versions["model_version"] == states["version"]) \
+            .select("batch_id", "cluster", "position", "value", "weight")
 
     def states(self) -> DataFrame:
         from clustrum.streaming.state import read_states

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clustrum.functions.columns import nearest_center, utc_datetime_text, utc_day, utc_hour, utc_weekend
-from clustrum.functions.records import parse_record, positional_features
+from clustrum.functions.records import parse_records, positional_features
 from clustrum.operators.bisecting import fit_bisecting
 from clustrum.operators.gmm import MixtureParams, fit_labelled_mixture, posteriors
 from clustrum.operators.kmeans import cluster_sizes, cost, fit_kmeans
@@ -245,7 +245,7 @@ LINES = [
 
 def test_parse_record_quirks(spark):
     df = spark.createDataFrame([(i, v) for i, (v, _, _) in enumerate(LINES)], "n int, value string")
-    got = {r["n"]: r for r in df.select("n", parse_record("value").alias("r")).select("n", "r.*").collect()}
+    got = {r["n"]: r for r in parse_records(df, "value").collect()}
     for i, (_, valid, key) in enumerate(LINES):
         assert got[i]["valid"] == valid, LINES[i][0][:40]
         assert got[i]["id"] == key
