@@ -242,6 +242,61 @@ ab AS (SELECT l.id,
 SELECT count(*) AS rows, avg(CASE WHEN greatest(a, b) = 0 THEN 0 ELSE (b - a) / greatest(a, b) END) AS silhouette
 FROM ab"""
 
+REPLAY_TABLE_AS_STREAM_SQL = f"""WITH {OCCUPANCY_VALID_ROWS}
+SELECT id, split, CAST(floor((row_number() OVER (ORDER BY id) - 1) / 1000) AS BIGINT) AS batch_id
+FROM valid WHERE split IN ('test1', 'test2')"""
+
+
+def _grouped_lloyd(src: str, group: str, key: str, d: int, name: str = "gc") -> str:
+    """Per-group two-centre Lloyd rounds: ``{name}(group, a0.., b0..)`` with a < b."""
+    v = ", ".join(f"v{i}" for i in range(d))
+    a = ", ".join(f"a{i}" for i in range(d))
+    b = ", ".join(f"b{i}" for i in range(d))
+    swap = " OR ".join(
+        "(" + " AND ".join([f"b{j} = a{j}" for j in range(i)] + [f"b{i} < a{i}"]) + ")" for i in range(d))
+
+    def ordered(sel):
+        cols = ", ".join([f"CASE WHEN {swap} THEN b{i} ELSE a{i} END AS a{i}" for i in range(d)]
+                         + [f"CASE WHEN {swap} THEN a{i} ELSE b{i} END AS b{i}" for i in range(d)])
+        return f"SELECT {group}, {cols} FROM ({sel})"
+
+    lo = f"arg_min([{v}], ({'v0'}, {key}))"
+    hi = f"arg_max([{v}], (v0, -{key}))"
+    start = (f"SELECT {group}, " + ", ".join(f"lo[{i + 1}] AS a{i}" for i in range(d)) + ", "
+             + ", ".join(f"hi[{i + 1}] AS b{i}" for i in range(d))
+             + f" FROM (SELECT {group}, {lo} AS lo, {hi} AS hi, count(DISTINCT [{v}]) AS nd "
+             + f"FROM {src} GROUP BY {group}) WHERE nd >= 2")
+    ctes = [f"{name}_0 AS ({ordered(start)})"]
+    da = " + ".join(f"(s.v{i} - c.a{i}) * (s.v{i} - c.a{i})" for i in range(d))
+    db = " + ".join(f"(s.v{i} - c.b{i}) * (s.v{i} - c.b{i})" for i in range(d))
+    for r in range(1, LLOYD_ROUNDS + 1):
+        prev = f"{name}_{r - 1}"
+        sums = ", ".join([f"avg(CASE WHEN cl = 0 THEN v{i} END) AS n0_{i}" for i in range(d)]
+                         + [f"avg(CASE WHEN cl = 1 THEN v{i} END) AS n1_{i}" for i in range(d)])
+        sel = (f"SELECT p.{group}, " + ", ".join(f"coalesce(q.n0_{i}, p.a{i}) AS a{i}" for i in range(d)) + ", "
+               + ", ".join(f"coalesce(q.n1_{i}, p.b{i}) AS b{i}" for i in range(d))
+               + f" FROM {prev} p LEFT JOIN (SELECT {group}, {sums} FROM (SELECT s.*, CASE WHEN ({db}) < ({da}) "
+               + f"THEN 1 ELSE 0 END AS cl FROM {src} s JOIN {prev} c USING ({group})) GROUP BY {group}) q USING ({group})")
+        ctes.append(f"{name}_{r} AS ({ordered(sel)})")
+    ctes.append(f"{name} AS (SELECT * FROM {name}_{LLOYD_ROUNDS})")
+    return ",\n".join(ctes)
+
+
+PER_ROOM_KMEANS_SQL = f"""WITH valid AS (
+  SELECT DISTINCT ON (id) id, upper(trim(room)) AS room, {", ".join(OCC)}
+  FROM room_readings WHERE split = 'train' AND {_finite(OCC)}),
+rs AS (SELECT room, {", ".join(f"avg({c}) AS m{i}, stddev_samp({c}) AS s{i}" for i, c in enumerate(OCC))} FROM valid GROUP BY room),
+rz AS (SELECT v.room, v.id, {", ".join(_z(c, f"t.m{i}", f"t.s{i}") + f" AS v{i}" for i, c in enumerate(OCC))}
+       FROM valid v JOIN rs t USING (room)),
+{_grouped_lloyd("rz", "room", "id", 5)},
+sc AS (SELECT s.room, CASE WHEN ({" + ".join(f"(s.v{i} - c.b{i}) * (s.v{i} - c.b{i})" for i in range(5))})
+                          < ({" + ".join(f"(s.v{i} - c.a{i}) * (s.v{i} - c.a{i})" for i in range(5))}) THEN 1 ELSE 0 END AS cluster,
+       least({" + ".join(f"(s.v{i} - c.a{i}) * (s.v{i} - c.a{i})" for i in range(5))},
+             {" + ".join(f"(s.v{i} - c.b{i}) * (s.v{i} - c.b{i})" for i in range(5))}) AS sq
+       FROM rz s JOIN gc c USING (room))
+SELECT room, count(*) AS rows, count(*) FILTER (WHERE cluster = 0) AS size0,
+  count(*) FILTER (WHERE cluster = 1) AS size1, sum(sq) AS cost FROM sc GROUP BY room"""
+
 # -- traffic -------------------------------------------------------------------
 
 TRAFFIC_VALID_ROWS = f"""valid AS (
@@ -445,6 +500,8 @@ def reference_sql() -> dict[str, str]:
         "reading_distance_outliers": READING_DISTANCE_OUTLIERS_SQL,
         "room_daily_occupied_share": ROOM_DAILY_OCCUPIED_SHARE_SQL,
         "label_silhouette": LABEL_SILHOUETTE_SQL,
+        "per_room_kmeans": PER_ROOM_KMEANS_SQL,
+        "replay_table_as_stream": REPLAY_TABLE_AS_STREAM_SQL,
         "load_traffic_readings": LOAD_TRAFFIC_READINGS_SQL,
         "traffic_kmeans": TRAFFIC_KMEANS_SQL,
         "cluster_centers": CLUSTER_CENTERS_SQL,

@@ -193,3 +193,48 @@ def stream_score_table(spark: SparkSession, folder: str) -> DataFrame:
 def single_file_glob(path: str) -> str:
     """A glob that matches exactly one file, so a file stream source accepts it."""
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def replay_table_as_stream(spark: SparkSession, folder: str, batch_rows: int = 1000,
+                           out_dir: str | None = None) -> DataFrame:
+    """Cut valid test readings, ordered by id, into batches of ``batch_rows`` for replay.
+
+    Ranks are exact and computed without a single-partition window.  Each
+    batch is written as one text file in the record layout, and the files
+    get increasing modification times in batch order, which is the order
+    a file-stream source reads them in.
+    """
+    from clustrum.functions.columns import utc_datetime_text
+    from clustrum.functions.records import render_record
+    from clustrum.operators.prepare import OCCUPANCY_FEATURES
+    from clustrum.operators.ranking import global_rank
+
+    rows = occupancy_rows(read_table(spark, folder, "room_readings")) \
+        .where(F.col("split").isin(*TEST_SPLITS))
+    ranked = global_rank(rows, "id").withColumn(
+        "batch_id", F.floor(F.col("rank") / batch_rows).cast("bigint"))
+    out = out_dir or new_work_dir(spark, "replay_table_as_stream")
+    lines = ranked.select("batch_id", "id", render_record(
+        "id", utc_datetime_text("date"), OCCUPANCY_FEATURES, "Occupancy").alias("value"))
+    (lines.repartition("batch_id").sortWithinPartitions("batch_id", "id")
+     .select("batch_id", "value").write.partitionBy("batch_id").text(f"{out}/batches"))
+    order_files_by_batch(spark, f"{out}/batches")
+    return ranked.select("id", "split", "batch_id")
+
+
+def order_files_by_batch(spark: SparkSession, folder: str) -> None:
+    """Give the files under ``folder/batch_id=N`` modification times increasing with N."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(conf)
+    dirs = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("batch_id="):
+            dirs.append((int(name.split("=", 1)[1]), st.getPath()))
+    base = int(spark.sparkContext.startTime)
+    for i, (_, path) in enumerate(sorted(dirs, key=lambda d: d[0])):
+        for st in fs.listStatus(path):
+            if st.isFile() and not st.getPath().getName().startswith(("_", ".")):
+                fs.setTimes(st.getPath(), base + 1000 * i, -1)

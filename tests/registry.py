@@ -34,6 +34,7 @@ JOBS = {
     "room_daily_occupied_share": occupancy.room_daily_occupied_share,
     "label_silhouette": occupancy.label_silhouette,
     "per_room_kmeans": occupancy.per_room_kmeans,
+    "replay_table_as_stream": streams.replay_table_as_stream,
     "load_traffic_readings": traffic.load_traffic_readings,
     "traffic_kmeans": traffic.traffic_kmeans,
     "cluster_centers": traffic.cluster_centers,
