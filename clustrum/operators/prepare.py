@@ -49,9 +49,15 @@ def distinct_by(df: DataFrame, keys: Sequence[str] | str) -> DataFrame:
 
 
 def clean(df: DataFrame, features: Sequence[str] = OCCUPANCY_FEATURES,
-          key: str = "id") -> DataFrame:
-    """Valid rows, one per key.  The filter runs before the de-duplicating shuffle."""
-    return distinct_by(valid_rows(df, features), key)
+          key: str = "id", exact_copies: bool = True) -> DataFrame:
+    """Valid rows, one per key.  The filter runs before the de-duplicating shuffle.
+
+    When rows sharing a key are exact copies, a hash ``distinct`` over all
+    columns removes them with map-side partial aggregation and no sort;
+    otherwise one arbitrary row per key is kept.
+    """
+    valid = valid_rows(df, features)
+    return valid.distinct() if exact_copies else distinct_by(valid, key)
 
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features",

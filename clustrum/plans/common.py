@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,11 @@ Z = zcols(OCCUPANCY_FEATURES)
 
 
 def occupancy_rows(readings: DataFrame) -> DataFrame:
-    """Valid readings, one per id, with the room code normalised."""
+    """Valid readings, one per id, with the room code normalised.
+
+    Rows sharing an id are exact copies of each other, so a hash distinct
+    removes them.
+    """
     return clean(readings, OCCUPANCY_FEATURES, "id").withColumn("room", canonical_text("room"))
 
 
@@ -27,7 +32,7 @@ def occupancy_scaled(readings: DataFrame, scaling: str = "split") -> DataFrame:
     occupancy evaluation does for each of its files; ``"train"`` uses the
     training split's statistics for every row.
     """
-    rows = occupancy_rows(readings)
+    rows = occupancy_rows(readings).persist(StorageLevel.MEMORY_AND_DISK)
     if scaling == "split":
         return standardize_by(rows, OCCUPANCY_FEATURES, "split")
     if scaling == "train":

@@ -50,13 +50,12 @@ def _tests(df: DataFrame) -> DataFrame:
 
 
 class Fitted:
-    """Scaled readings (cached) with a two-centre model fitted on train."""
+    """Scaled readings (over cached clean rows) with a two-centre model fitted on train."""
 
     def __init__(self, spark: SparkSession, folder: str, scaling: str = "split",
                  method: str = "kmeans"):
         self.spark = spark
-        self.scaled = occupancy_scaled(readings(spark, folder), scaling) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        self.scaled = occupancy_scaled(readings(spark, folder), scaling)
         train = _train(self.scaled)
         if method == "kmeans":
             self.model = fit_kmeans(train, Z)
