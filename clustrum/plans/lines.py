@@ -128,3 +128,49 @@ def publish_readings_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     write_message_files(to_messages(out), f"{new_work_dir(spark, 'publish_readings')}/messages",
                         TOPIC)
     return out
+
+
+def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyed vectors of a stream of records: ``(id, features)`` of every valid line."""
+    return parsed_lines(lines(spark, folder)).where("valid").select("id", "features")
+
+
+def parse_keyed(spark: SparkSession, folder: str) -> DataFrame:
+    """Records as (file, line_no, id, features), bare or quoted key alike, key as a 64-bit id."""
+    return parsed_lines(lines(spark, folder)).where("valid").select("file", "line_no", "id", "features")
+
+
+def parse_keyed_quoted(spark: SparkSession, folder: str) -> DataFrame:
+    """The records whose key was written in quotes, parsed the same way."""
+    from clustrum.functions.records import strip_line_end
+    quoted = F.trim(F.substring_index(strip_line_end("value"), ",", 1)).startswith('"')
+    return (parsed_lines(lines(spark, folder)).where(F.col("valid") & quoted)
+            .select("file", "line_no", "id", "features"))
+
+
+def topic_source(spark: SparkSession, folder: str) -> DataFrame:
+    """A topic read as a stream from its first offset, keeping each message's value as text.
+
+    The recorded topic table is the stream source; the result is the set of
+    (partition, offset, value) rows the stream delivered.
+    """
+    from clustrum.plans.streams import single_file_glob
+    from clustrum.sources.tables import TOPIC_MESSAGE_SCHEMA, table_path
+    root = new_work_dir(spark, "topic_source")
+    stream = (spark.readStream.schema(TOPIC_MESSAGE_SCHEMA)
+              .parquet(single_file_glob(table_path(folder, "sensor_messages"))))
+    q = (stream.select("partition", "offset", "timestamp", decode_utf8("value").alias("value"))
+         .writeStream.format("parquet").option("path", f"{root}/values")
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(f"{root}/values")
+
+
+def topic_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean readings as keyless topic messages (null key, UTF-8 value), kept in topic layout."""
+    rows = occupancy_rows(read_table(spark, folder, "room_readings"))
+    text = rows.select(render_record("id", utc_datetime_text("date"), OCCUPANCY_FEATURES,
+                                     "Occupancy").alias("value"))
+    out = f"{new_work_dir(spark, 'topic_sink')}/messages"
+    write_message_files(to_messages(text), out, TOPIC)
+    return spark.read.parquet(out)

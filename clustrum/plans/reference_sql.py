@@ -242,6 +242,11 @@ ab AS (SELECT l.id,
 SELECT count(*) AS rows, avg(CASE WHEN greatest(a, b) = 0 THEN 0 ELSE (b - a) / greatest(a, b) END) AS silhouette
 FROM ab"""
 
+TABLE_AS_STREAM_SQL = f"""WITH {OCCUPANCY_VALID_ROWS}
+SELECT CAST(floor((row_number() OVER (ORDER BY id) - 1) / 1000) AS BIGINT) AS batch_id, id,
+  [{", ".join(OCC)}] AS features
+FROM valid WHERE split IN ('test1', 'test2')"""
+
 REPLAY_TABLE_AS_STREAM_SQL = f"""WITH {OCCUPANCY_VALID_ROWS}
 SELECT id, split, CAST(floor((row_number() OVER (ORDER BY id) - 1) / 1000) AS BIGINT) AS batch_id
 FROM valid WHERE split IN ('test1', 'test2')"""
@@ -354,11 +359,25 @@ parsed AS (SELECT *, CASE WHEN regexp_matches(key_text, '^[+-]?[0-9]+$') THEN TR
 
 
 LINES_PARSED = _parsed("reading_lines", "value", "file, line_no")
-MESSAGES_PARSED = _parsed("sensor_messages", "CAST(value AS VARCHAR)", '"partition", "offset", "timestamp"')
+MESSAGES_PARSED = _parsed("sensor_messages", "decode(value)", '"partition", "offset", "timestamp"')
 
 PARSE_READING_LINES_SQL = f"""WITH {LINES_PARSED}
 SELECT file, line_no, id, f AS features FROM parsed WHERE valid"""
 
+PARSE_KEYED_SQL = PARSE_READING_LINES_SQL
+
+PARSE_KEYED_QUOTED_SQL = f"""WITH {LINES_PARSED}
+SELECT file, line_no, id, f AS features FROM parsed WHERE valid AND starts_with(trim(parts[1]), '"')"""
+
+PROJECT_COLUMNS_SQL = f"""WITH {LINES_PARSED}
+SELECT id, f AS features FROM parsed WHERE valid"""
+
+TOPIC_SOURCE_SQL = """SELECT "partition", "offset", "timestamp", decode(value) AS value FROM sensor_messages"""
+
+CSV_SCAN_SQL = "SELECT * FROM room_readings"
+
+TEXT_SCAN_SQL = "SELECT file, regexp_replace(value, '\\r$', '') AS value FROM reading_lines"
+
 PARSE_FEATURES_SQL = """WITH p AS (SELECT file, line_no,
     list_transform(string_split(regexp_replace(value, '\\r$', ''), ','), lambda x: trim(x)) AS parts FROM reading_lines),
 q AS (SELECT file, line_no, len(parts) AS n,
@@ -454,7 +473,7 @@ SELECT id, cluster, file, (SELECT count(DISTINCT file) FROM parsed WHERE file LI
 FROM scored"""
 
 STREAM_SCORE_TOPIC_SQL = f"""WITH {_history_state(0.1)},
-m0 AS (SELECT "partition", "offset", string_split(regexp_replace(CAST(value AS VARCHAR), '(\\r\\n|\\n|\\r)$', ''), ',') AS parts
+m0 AS (SELECT "partition", "offset", string_split(regexp_replace(decode(value), '(\\r\\n|\\n|\\r)$', ''), ',') AS parts
        FROM sensor_messages),
 m1 AS (SELECT *, len(parts) AS n, regexp_replace(trim(parts[1]), '^"(.*)"$', '\\1') AS key_text,
   [TRY_CAST(trim(parts[3]) AS DOUBLE), TRY_CAST(trim(parts[4]) AS DOUBLE), TRY_CAST(trim(parts[5]) AS DOUBLE),
@@ -512,6 +531,13 @@ def reference_sql() -> dict[str, str]:
         "traffic_bisecting": TRAFFIC_BISECTING_SQL,
         "parse_reading_lines": PARSE_READING_LINES_SQL,
         "parse_features": PARSE_FEATURES_SQL,
+        "parse_keyed": PARSE_KEYED_SQL,
+        "parse_keyed_quoted": PARSE_KEYED_QUOTED_SQL,
+        "project_columns": PROJECT_COLUMNS_SQL,
+        "topic_source": TOPIC_SOURCE_SQL,
+        "csv_scan": CSV_SCAN_SQL,
+        "text_scan": TEXT_SCAN_SQL,
+        "table_as_stream": TABLE_AS_STREAM_SQL,
         "stream_line_quality": STREAM_LINE_QUALITY_SQL,
         "decode_topic_messages": DECODE_TOPIC_MESSAGES_SQL,
         "dedupe_topic_retries": DEDUPE_TOPIC_RETRIES_SQL,

@@ -238,3 +238,26 @@ def order_files_by_batch(spark: SparkSession, folder: str) -> None:
         for st in fs.listStatus(path):
             if st.isFile() and not st.getPath().getName().startswith(("_", ".")):
                 fs.setTimes(st.getPath(), base + 1000 * i, -1)
+
+
+def stream_record_files(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Replay text files of records as a stream, one file per micro-batch.
+
+    Returns what each micro-batch delivered: ``(batch_id, id, features)``
+    for every valid record, written per batch folder so a replay rewrites
+    its own batch.
+    """
+    from clustrum.functions.records import parse_records
+    from clustrum.streaming.kmeans import stream_text_files
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (parse_records(batch, "value").where("valid").select("id", "features")
+         .write.mode("overwrite").parquet(f"{root}/batches/batch_id={int(batch_id)}"))
+
+    q = (stream_text_files(spark, path).writeStream.foreachBatch(write)
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    out = spark.read.parquet(f"{root}/batches")
+    return out.select(F.col("batch_id").cast("bigint").alias("batch_id"), "id", "features")

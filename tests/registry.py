@@ -45,6 +45,10 @@ JOBS = {
     "traffic_bisecting": traffic.traffic_bisecting,
     "parse_reading_lines": lines.parse_reading_lines,
     "parse_features": lines.parse_features,
+    "parse_keyed": lines.parse_keyed,
+    "parse_keyed_quoted": lines.parse_keyed_quoted,
+    "project_columns": lines.project_columns,
+    "topic_source": lines.topic_source,
     "stream_line_quality": lines.stream_line_quality,
     "decode_topic_messages": lines.decode_topic_messages,
     "dedupe_topic_retries": lines.dedupe_topic_retries,
