@@ -210,7 +210,7 @@ def _write_occupancy_artifacts(spark, fit: Fitted, raw: DataFrame, name: str,
     excluded.write.mode("overwrite").parquet(f"{out}/excluded")
     fit.centers().write.mode("overwrite").parquet(f"{out}/centers")
     if with_stats:
-        feature_stats(occupancy_rows(raw), FEATURES, "split").write.mode("overwrite") \
+        feature_stats(fit.scaled, FEATURES, "split").write.mode("overwrite") \
             .parquet(f"{out}/scaling")
     pca = fit_pca(_train(fit.scaled), Z, 2)
     points = project(_tests(fit.scored()), pca, ("x", "y"), features=Z) \
@@ -423,37 +423,52 @@ def vector_components(spark: SparkSession, folder: str) -> DataFrame:
                      F.col(Z[1]).cast("float").alias("y"))
 
 
+def _unpivot(wide: DataFrame, keys, names, fields) -> DataFrame:
+    """Turn per-feature columns ``<field>_<i>`` of a small aggregate into one row per feature."""
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(n).alias("feature"), *[F.col(f"{fld}_{i}").alias(fld) for fld in fields])
+        for i, n in enumerate(names)]))
+    return wide.select(*keys, rows.alias("_r")).select(*keys, "_r.*")
+
+
 def feature_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per split and feature: rows, nulls, non-finite values and moments of the finite ones."""
+    """Per split and feature: rows, nulls, non-finite values and moments of the finite ones.
+
+    One grouped aggregation over the de-duplicated rows computes every
+    feature's figures side by side; only the small result is reshaped.
+    """
     from clustrum.functions.columns import is_finite
-    rows = readings(spark, folder).dropDuplicates(["id"])
-    stack = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("v"))
-                                for f in FEATURES]))
-    long = rows.select("split", stack.alias("s")).select("split", "s.feature", "s.v")
-    fin = is_finite("v")
-    v = F.when(fin, F.col("v"))
-    return long.groupBy("split", "feature").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("v").isNull()).alias("nulls"),
-        F.count_if(F.col("v").isNotNull() & ~fin).alias("bad"),
-        F.min(v).alias("min"), F.max(v).alias("max"),
-        F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"))
+    rows = readings(spark, folder).distinct()
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, f in enumerate(FEATURES):
+        c = F.col(f)
+        v = F.when(is_finite(c), c)
+        aggs += [F.count_if(c.isNull()).alias(f"nulls_{i}"),
+                 F.count_if(c.isNotNull() & ~is_finite(c)).alias(f"bad_{i}"),
+                 F.min(v).alias(f"min_{i}"), F.max(v).alias(f"max_{i}"),
+                 F.avg(v).alias(f"mean_{i}"), F.stddev_samp(v).alias(f"std_{i}")]
+    wide = rows.groupBy("split").agg(*aggs)
+    long = _unpivot(wide, ["split", "rows"], FEATURES, ["nulls", "bad", "min", "max", "mean", "std"])
+    return long.select("split", "feature", "rows", "nulls", "bad", "min", "max", "mean", "std")
 
 
 def approx_feature_quantiles(spark: SparkSession, folder: str,
                              probabilities=(0.01, 0.25, 0.5, 0.75, 0.99),
                              accuracy: int = 10000) -> DataFrame:
-    """Percentiles of each finite feature per split, rank error at most n / accuracy."""
+    """Percentiles of each finite feature per split, rank error at most n / accuracy.
+
+    One grouped aggregation keeps a mergeable quantile sketch per split and
+    feature (partial aggregation, bounded size); non-finite values are
+    masked to null, which the sketch ignores.
+    """
     from clustrum.functions.columns import is_finite
-    rows = readings(spark, folder).dropDuplicates(["id"])
-    stack = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("v"))
-                                for f in FEATURES]))
-    long = rows.select("split", stack.alias("s")).select("split", "s.feature", "s.v") \
-        .where(is_finite("v"))
-    q = long.groupBy("split", "feature").agg(
-        F.percentile_approx("v", list(probabilities), accuracy).alias("q"))
+    rows = readings(spark, folder).distinct()
+    aggs = [F.percentile_approx(F.when(is_finite(f), F.col(f)), list(probabilities), accuracy)
+            .alias(f"q_{i}") for i, f in enumerate(FEATURES)]
+    wide = rows.groupBy("split").agg(*aggs)
+    long = _unpivot(wide, ["split"], FEATURES, ["q"])
     ps = F.array(*[F.lit(float(p)) for p in probabilities])
-    return q.select("split", "feature", F.posexplode(ps).alias("i", "p"), "q") \
+    return long.select("split", "feature", F.posexplode(ps).alias("i", "p"), "q") \
         .select("split", "feature", "p", F.element_at("q", F.col("i") + 1).alias("value"))
 
 

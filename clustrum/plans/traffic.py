@@ -109,12 +109,17 @@ def traffic_cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per cluster and measure: reports, mean, minimum and maximum in raw units."""
     fit = RawFit(spark, folder)
     s = fit.scored()
-    stack = F.explode(F.array(*[F.struct(F.lit(f).alias("measure"),
-                                         F.col(f).cast("int").alias("v")) for f in FEATURES]))
-    long = s.select("cluster", stack.alias("m")).select("cluster", "m.measure", "m.v")
-    return long.groupBy("cluster", "measure").agg(
-        F.count(F.lit(1)).alias("reports"), F.avg("v").alias("mean"),
-        F.min("v").alias("min"), F.max("v").alias("max"))
+    aggs = [F.count(F.lit(1)).alias("reports")]
+    for i, f in enumerate(FEATURES):
+        v = F.col(f).cast("int")
+        aggs += [F.avg(v).alias(f"mean_{i}"), F.min(v).alias(f"min_{i}"), F.max(v).alias(f"max_{i}")]
+    wide = s.groupBy("cluster").agg(*aggs)
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(n).alias("measure"), F.col(f"mean_{i}").alias("mean"),
+                 F.col(f"min_{i}").alias("min"), F.col(f"max_{i}").alias("max"))
+        for i, n in enumerate(FEATURES)]))
+    return wide.select("cluster", "reports", rows.alias("_r")) \
+        .select("cluster", "_r.measure", "reports", "_r.mean", "_r.min", "_r.max")
 
 
 def traffic_hourly_cluster_mix(spark: SparkSession, folder: str) -> DataFrame:
