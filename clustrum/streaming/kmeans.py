@@ -28,7 +28,11 @@ decay.  Each micro-batch is then handled in ``foreachBatch``:
    centres used by any batch are a lookup in the state table.
 
 A replayed batch therefore rewrites exactly the same partitions, and the
-decay is never applied twice.  The model is global, not keyed, so no
+decay is never applied twice.  The de-duplication state holds every key
+seen so far, as "a repeated key counts once" requires; for large key sets
+run the stream with the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``), which keeps that state
+on local disk and checkpoints it incrementally.  The model is global, not keyed, so no
 stateful operator funnels records through one task.
 """
 
