@@ -242,6 +242,11 @@ ab AS (SELECT l.id,
 SELECT count(*) AS rows, avg(CASE WHEN greatest(a, b) = 0 THEN 0 ELSE (b - a) / greatest(a, b) END) AS silhouette
 FROM ab"""
 
+STREAM_SCORE_TABLE_SQL = f"""{OCCUPANCY_SCORED},
+tz AS (SELECT * FROM zt WHERE split IN ('test1', 'test2')),
+streamed AS ({_assign("tz", "centers", 5)})
+SELECT id, split, cluster FROM streamed"""
+
 TABLE_AS_STREAM_SQL = f"""WITH {OCCUPANCY_VALID_ROWS}
 SELECT CAST(floor((row_number() OVER (ORDER BY id) - 1) / 1000) AS BIGINT) AS batch_id, id,
   [{", ".join(OCC)}] AS features
@@ -538,6 +543,7 @@ def reference_sql() -> dict[str, str]:
         "csv_scan": CSV_SCAN_SQL,
         "text_scan": TEXT_SCAN_SQL,
         "table_as_stream": TABLE_AS_STREAM_SQL,
+        "stream_score_table": STREAM_SCORE_TABLE_SQL,
         "stream_line_quality": STREAM_LINE_QUALITY_SQL,
         "decode_topic_messages": DECODE_TOPIC_MESSAGES_SQL,
         "dedupe_topic_retries": DEDUPE_TOPIC_RETRIES_SQL,
