@@ -105,9 +105,14 @@ def line_stream_job(spark: SparkSession, all_lines: DataFrame, incoming: DataFra
 
 def topic_stream_job(spark: SparkSession, all_lines: DataFrame, messages: DataFrame, root: str,
                      decay: float = TOPIC_DECAY) -> StreamingKMeans:
-    """Seed from history lines, then score topic messages (scoring only)."""
+    """Seed from history lines, then score topic messages (scoring only).
+
+    The model table still gets one version per micro-batch (unchanged
+    centres, since nothing is learned), so every batch's model is on record.
+    """
     job = StreamingKMeans(spark, root, decay, learn=False,
-                          record_cols=("partition", "offset"), parse=parse_messages)
+                          record_cols=("partition", "offset"), parse=parse_messages,
+                          version_every_batch=True)
     job.ensure_state(history_lines(all_lines))
     job.run(messages)
     return job

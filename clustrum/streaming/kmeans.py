@@ -108,7 +108,8 @@ class StreamingKMeans:
                  record_cols: Sequence[str] = ("file", "line_no"),
                  parse: Callable[[DataFrame], DataFrame] = parse_lines,
                  preview_rows: int = 0,
-                 after_outputs: Callable[[int], None] | None = None):
+                 after_outputs: Callable[[int], None] | None = None,
+                 version_every_batch: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.decay = decay
@@ -117,6 +118,7 @@ class StreamingKMeans:
         self.parse = parse
         self.preview_rows = preview_rows
         self.after_outputs = after_outputs
+        self.version_every_batch = version_every_batch
         self._cached: tuple[int, StreamState] | None = None
 
     def path(self, name: str) -> str:
@@ -196,6 +198,8 @@ class StreamingKMeans:
                 new = decayed_update(state, sums, self.decay)
                 write_version(self.spark, self.path("state"), new, batch_id + 1)
                 self._cached = (batch_id + 1, new)
+            elif self.version_every_batch:
+                write_version(self.spark, self.path("state"), state, batch_id + 1)
         finally:
             rows.unpersist()
 
