@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,19 +47,17 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                salt_buckets: int = 64) -> DataFrame:
     """Join ``big`` with a lookup table (one row per key), broadcasting it when small.
 
-    The lookup side is computed once and collected if it has at most
-    ``max_rows`` rows; it is then broadcast, so the big side is never
-    shuffled.  Above that the join is
+    The lookup side is computed once (cached) and counted; with at most
+    ``max_rows`` rows it is broadcast, so the big side is never shuffled.  Above that the join is
     a shuffle join; with ``salt_key`` the big side is spread over
     ``salt_buckets`` sub-keys per key (a hash of ``salt_key``) and the
     lookup rows are repeated once per sub-key, so a hot key does not land
     in a single task.
     """
     on = [on] if isinstance(on, str) else list(on)
-    rows = small.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        local = big.sparkSession.createDataFrame(rows, small.schema)
-        return big.join(F.broadcast(local), on, how)
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
     if salt_key is None:
         return big.join(small, on, how)
     salted = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_key)), F.lit(salt_buckets)))
