@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clustrum.llm.language_id import identify_languages, train_language_model
 from clustrum.llm.models import fold_of
+from clustrum.llm.ngram_join import join_similar
 from clustrum.llm.packing import pack_documents
 from clustrum.llm.quality import rate_quality, train_quality_model
 from clustrum.llm.sharding import write_shards
@@ -67,3 +68,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").where(fold_of("doc_id") != 2)
     model = train_toxicity_model(documents, labels)
     return score_toxicity(documents, model)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class every document with its near duplicates: word 5-grams, Jaccard similarity 0.8 or more."""
+    return join_similar(_table(spark, folder, "documents"), threshold=0.8, n=5)
