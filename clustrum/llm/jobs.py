@@ -10,6 +10,7 @@ from clustrum.llm.models import fold_of
 from clustrum.llm.ngram_join import join_similar
 from clustrum.llm.packing import pack_documents
 from clustrum.llm.quality import rate_quality, train_quality_model
+from clustrum.llm.repeats import remove_repeats
 from clustrum.llm.sharding import write_shards
 from clustrum.llm.tokens import default_vocabulary
 from clustrum.llm.toxicity import score_toxicity, train_toxicity_model
@@ -73,3 +74,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class every document with its near duplicates: word 5-grams, Jaccard similarity 0.8 or more."""
     return join_similar(_table(spark, folder, "documents"), threshold=0.8, n=5)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut from every document what repeats 50 bytes or more of an earlier one."""
+    cut = remove_repeats(_table(spark, folder, "documents"), length=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))

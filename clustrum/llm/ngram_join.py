@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from clustrum.llm.arrays import hash_spans, lower, mix, prefix_hash, text_blocks, word_spans
 from clustrum.llm.components import connected_components
+from clustrum.llm.exchange import key_groups, pack_texts
 
 #: Chance that a pair at the threshold meets in a bucket, even where buckets were split twice.
 RECALL = 0.99
@@ -117,29 +118,6 @@ def _profiles(runs: int, n: int):
     return profile, f"doc_id long, set_a long, set_b long, size int, signature binary, {columns}"
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Runs of equal keys in sorted batches, as tables; the batches' order is that of the keys."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
-        change = np.zeros(batch.num_rows - 1, bool)
-        for c in columns:
-            change |= c[1:] != c[:-1]
-        if held and any(held[-1].column(k)[-1].as_py() != batch.column(k)[0].as_py() for k in keys):
-            yield pa.Table.from_batches(held)
-            held = []
-        cuts = [0, *(np.flatnonzero(change) + 1).tolist(), batch.num_rows]
-        for low, high in zip(cuts[:-1], cuts[1:]):
-            if low:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(low, high - low))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _forest(linked: np.ndarray, names: np.ndarray) -> list[tuple[int, int]]:
     """Edges that connect what a boolean matrix links: one for each node but the first of a component."""
     left, edges = np.ones(len(linked), bool), []
@@ -161,7 +139,7 @@ def _ties(threshold: float):
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Tie the documents of each bucket whose signatures may belong to similar sets."""
-        for bucket in _groups(batches, ["bucket"]):
+        for bucket in key_groups(batches, ["bucket"]):
             names, sizes = bucket["doc_id"].to_numpy(), bucket["size"].to_numpy()
             if len(names) < 2:
                 continue
@@ -214,7 +192,7 @@ def _compare_sets(n: int, threshold: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Exact links within each family, or between two of its tiles."""
         unpack = zstandard.ZstdDecompressor().decompress
-        for members in _groups(batches, ["family", "low", "high"]):
+        for members in key_groups(batches, ["family", "low", "high"]):
             names, tile = members["doc_id"].to_numpy(), members["tile"].to_numpy()
             weight = members["copies"].to_numpy()
             low, high = members["low"][0].as_py(), members["high"][0].as_py()
@@ -261,20 +239,6 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def pack_texts(documents: DataFrame) -> DataFrame:
-    """``(doc_id, packed)``: the UTF-8 bytes of each text, compressed for a shuffle; null texts are empty."""
-    import zstandard
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press = zstandard.ZstdCompressor(level=1).compress
-        for rows, data, bounds in text_blocks(batches, "text"):
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array([press(data[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:])],
-                                                 pa.binary())], names=["doc_id", "packed"])
-
-    return documents.select("doc_id", "text").mapInArrow(pack, "doc_id long, packed binary")
-
-
 def join_similar(documents: DataFrame, threshold: float = 0.8, n: int = 5, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """Return ``key, class_id, representative, n_links`` for every document.
