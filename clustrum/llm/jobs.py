@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clustrum.llm.decontamination import find_leaks
 from clustrum.llm.language_id import identify_languages, train_language_model
 from clustrum.llm.models import fold_of
+from clustrum.llm.neighbours import nearest_neighbours
 from clustrum.llm.ngram_join import join_similar
 from clustrum.llm.packing import pack_documents
 from clustrum.llm.quality import rate_quality, train_quality_model
@@ -81,3 +83,14 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     cut = remove_repeats(_table(spark, folder, "documents"), length=50)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    rows = _table(spark, folder, "embeddings")
+    return nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), k=10)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, copied or reworded."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
