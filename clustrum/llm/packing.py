@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from clustrum.llm.tokens import ID_BYTES, encoder
 POOL = 20_000
 
 #: Pieces per Arrow batch that leaves a task.
-_BATCH = 20_000
+_BATCH = 10_000
 
 
 def fill_window(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -104,8 +105,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, window: int = 2048, en
         rows, pool, waiting = [], {}, 0
 
         def piece(name, start: int, ids: bytes, doc_tokens: int) -> tuple:
-            values = memoryview(ids).cast("I").tolist() if with_ids else None
-            return name, start, len(ids) // ID_BYTES, zlib.crc32(ids), doc_tokens, values
+            return name, start, len(ids) // ID_BYTES, zlib.crc32(ids), doc_tokens, ids if with_ids else None
 
         def place(pieces: list[tuple]) -> None:
             nonlocal sequence
@@ -116,8 +116,13 @@ def pack_documents(documents: DataFrame, vocabulary: str, window: int = 2048, en
             sequence += 1
 
         def full() -> Iterator[pa.RecordBatch]:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
+            columns = list(zip(*rows))
+            arrays = [pa.array(c, f.type) for c, f in zip(columns[:7], arrow)]
+            if with_ids:
+                ends = np.cumsum([0, *columns[2]], dtype=np.int32)
+                values = pa.array(np.frombuffer(b"".join(columns[7]), np.int32))
+                arrays.append(pa.ListArray.from_arrays(pa.array(ends), values).cast(arrow.field("ids").type))
+            yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
             rows.clear()
 
         for batch in batches:
