@@ -93,8 +93,16 @@ def _by_document(doc: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[
 _PARCEL = "range int, doc_id long, found binary, docs binary, hashes binary, places binary, around binary"
 
 
-def _parcels(ranges: int, docs, hashes, places, around, found_docs, found) -> pa.RecordBatch:
-    """Entries by the range of their hash, and findings by document, as one batch."""
+#: An anchor's place in its text, and the first and last start of its windows from there.
+_PLACE = np.dtype([("at", np.int32), ("first", np.int16), ("last", np.int16)])
+
+
+def _parcels(ranges: int, docs, hashes, places, around, found_docs, found, short: bool = False) -> pa.RecordBatch:
+    """Entries by the range of their hash, and findings by document, as one batch.
+
+    ``short`` hashes are half as long: within one range they rarely clash, and
+    where the next round compares again, a clash costs time only.
+    """
     target = (mix(hashes) % np.uint64(ranges)).astype(np.int64)
     order = np.argsort(target, kind="stable")
     cuts = np.searchsorted(target[order], np.arange(ranges + 1))
@@ -110,7 +118,7 @@ def _parcels(ranges: int, docs, hashes, places, around, found_docs, found) -> pa
         [pa.array([*full.tolist(), *passed.tolist()], pa.int32()),
          pa.array([*[None] * len(parts), *found_docs.tolist()], pa.int64()),
          pa.array([*[None] * len(parts), *found], pa.binary()),
-         column(docs, pa.binary()), column(hashes, pa.binary()), column(places, pa.binary()),
+         column(docs, pa.binary()), column(hashes.astype(np.uint32) if short else hashes, pa.binary()), column(places, pa.binary()),
          column(around, pa.binary())], names=[c.split()[0] for c in _PARCEL.split(", ")])
 
 
@@ -138,11 +146,11 @@ def _first_round(length: int, ranges: int):
             once = np.zeros(len(code), bool)
             once[np.unique(code, return_index=True)[1]] = True
             yield _parcels(ranges, doc[once], code[once], np.where(several, -1, place)[once].astype(np.int32), None,
-                           *_by_document(doc[several], place[several]))
+                           *_by_document(doc[several], place[several]), short=True)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcels in key_groups(batches, ["range"]):
-            doc, code = _joined(parcels, "docs", np.int64), _joined(parcels, "hashes", np.uint64)
+            doc, code = _joined(parcels, "docs", np.int64), _joined(parcels, "hashes", np.uint32)
             place = _joined(parcels, "places", np.int32)
             order = np.argsort(code)
             same = code[order][1:] == code[order][:-1]
@@ -158,7 +166,8 @@ def _first_round(length: int, ranges: int):
 def _second_round(length: int, ranges: int):
     import zstandard
 
-    side = length - length // 2  # bytes before an anchor that its windows can reach
+    width = length // 2
+    side = length - width  # bytes before an anchor that its windows can reach
     reach = side + length
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,19 +191,22 @@ def _second_round(length: int, ranges: int):
                 around = np.lib.stride_tricks.sliding_window_view(padded, reach)[at].copy()
                 column = np.arange(reach) - side
                 around[(column < (first - at)[:, None]) | (column >= (last + length - at)[:, None])] = 0
+                around = np.delete(around, np.s_[side:side + width], axis=1)  # the anchor's own bytes
                 least, _ = _rank_least(doc, code, _row_hash(around, first - at, last - at))
                 again = doc > least
                 begin = first - bounds[row]
                 spans = np.column_stack([begin, last + length - bounds[row]]).astype(np.int32)
-                places = np.column_stack([at - bounds[row], first - at, last - at]).astype(np.int32)
+                places = np.zeros(len(at), _PLACE)
+                places["at"], places["first"], places["last"] = at - bounds[row], first - at, last - at
                 yield _parcels(ranges, doc[~again], code[~again], places[~again], around[~again],
                                *_by_document(doc[again], spans[again]))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcels in key_groups(batches, ["range"]):
             doc, code = _joined(parcels, "docs", np.int64), _joined(parcels, "hashes", np.uint64)
-            at, first, last = _joined(parcels, "places", np.int32).reshape(-1, 3).T
-            around = _joined(parcels, "around", np.uint8).reshape(-1, reach)
+            places = _joined(parcels, "places", _PLACE)
+            at, first, last = (places[name].astype(np.int32) for name in ("at", "first", "last"))
+            around = _joined(parcels, "around", np.uint8).reshape(-1, reach - width)
             surroundings = _row_hash(around, first, last)
             least, _ = _rank_least(doc, code, surroundings)
             again = doc > least
@@ -204,7 +216,7 @@ def _second_round(length: int, ranges: int):
             left = np.flatnonzero(~again & (low != high))
             for offset in range(-side, 1):
                 use = left[(first[left] <= offset) & (offset <= last[left])]
-                window = _row_hash(around[use, side + offset:side + offset + length])
+                window = _row_hash(around[use, side + offset:side + offset + length - width])
                 least, _ = _rank_least(doc[use], code[use], window)
                 use = use[doc[use] > least]
                 docs.append(doc[use])
@@ -263,7 +275,7 @@ def remove_repeats(documents: DataFrame, length: int = 50, key: str = "doc_id",
     documents = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // RANGE_BYTES))
-    packed = pack_texts(documents)
+    packed = pack_texts(documents).where("doc_id is not null")  # both joins below share one exchange
 
     def exchange(parcels: DataFrame, rank) -> DataFrame:
         found = (parcels.repartition(ranges, "range").sortWithinPartitions("range")
