@@ -36,8 +36,11 @@ SAMPLED = 2.0
 #: How often a bucket can be split.
 DEPTH = 3
 
-#: Documents in a bucket that are compared with each other without splitting it.
-BUCKET = 1000
+#: A bucket with more documents is split.
+BUCKET = 10_000
+
+#: Documents of a bucket whose signatures are compared at once.
+_BLOCK = 1500
 
 #: Members of a family, or of one of its tiles, that are compared at once.
 TILE = 1500
@@ -145,10 +148,10 @@ def _ties(threshold: float):
                 continue
             signs = np.frombuffer(b"".join(bucket["signature"].to_pylist()), np.uint8).reshape(-1, _SIGNATURE)
             edges = []
-            for low in range(0, len(names), BUCKET):  # tied block by block where splitting has not helped
-                for other in range(low, len(names), BUCKET):
-                    part = np.r_[low:min(low + BUCKET, len(names)),
-                                 other:min(other + BUCKET, len(names)) if other > low else other]
+            for low in range(0, len(names), _BLOCK):
+                for other in range(low, len(names), _BLOCK):
+                    part = np.r_[low:min(low + _BLOCK, len(names)),
+                                 other:min(other + _BLOCK, len(names)) if other > low else other]
                     like = np.zeros((len(part), len(part)), np.uint8)
                     for i in range(_SIGNATURE):
                         like += signs[part, i][:, None] == signs[part, i]
