@@ -22,7 +22,7 @@ from clustrum.llm.arrays import text_blocks
 from clustrum.llm.models import apply_ridge, bounded_sample, fit_ridge, ngram_shares
 
 #: Rows per language that the classifiers are trained on.
-TRAINING_ROWS = 1500
+TRAINING_ROWS = 1000
 
 BINS = 4096
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from clustrum.llm.tokens import ID_BYTES, encoder
 
 #: Remainders a task gathers before it packs them.
-POOL = 20_000
+POOL = 10_000
 
 #: Pieces per Arrow batch that leaves a task.
 _BATCH = 10_000

@@ -23,7 +23,7 @@ from clustrum.llm.models import (
     apply_logistic, apply_ridge, bounded_sample, fit_logistic, fit_ridge, ngram_shares, sigmoid)
 
 #: Labelled and unlabelled documents that are collected for training, each.
-TRAINING_ROWS = 8000
+TRAINING_ROWS = 3000
 
 BINS = 2048
 
@@ -144,6 +144,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, text: str = "te
     label_of = np.r_[known["_label"].to_numpy(), np.full(len(others), -1)].astype(np.int64)
     if not {0, 1} <= set(label_of.tolist()):
         raise ValueError("both good and bad labelled documents are needed")
+    del chosen
     parts = [v for part in (known, others) for v in _views(part.select([text]).to_batches(), text)]
     return co_train(np.vstack([p[1] for p in parts]), np.vstack([p[2] for p in parts]), label_of)
 

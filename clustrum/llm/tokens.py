@@ -16,7 +16,7 @@ from functools import lru_cache
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Pieces whose ids a task keeps; all are forgotten when there are more.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 200_000
 
 ID_BYTES = 4
 

@@ -25,7 +25,7 @@ from clustrum.llm.lexicon import FuzzyLexicon, Term, build_lexicon, plain_letter
 from clustrum.llm.models import apply_logistic, bounded_sample, fit_logistic
 
 #: Labelled documents of each label that are collected for training.
-TRAINING_ROWS = 4000
+TRAINING_ROWS = 2000
 
 #: Terms that the lexicon may have; those in the most documents are taken.
 MOST_TERMS = 200
