@@ -48,6 +48,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             low, high = offsets[start], offsets[stop]
             yield batch.slice(start, stop - start), data[low:high], offsets[start:stop + 1] - low
             start = stop
+    pa.default_memory_pool().release_unused()  # workers live on, and share the executor's memory
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -11,6 +11,14 @@ from pyspark.sql import DataFrame
 from clustrum.llm.arrays import text_blocks
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Slices of few rows, for work that makes rows much larger, such as unpacking texts."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
+
+
 def key_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Runs of equal keys in sorted batches, as tables; the batches' order is that of the keys."""
     held: list[pa.RecordBatch] = []
@@ -32,6 +40,7 @@ def key_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[p
             held.append(batch.slice(low, high - low))
     if held:
         yield pa.Table.from_batches(held)
+    pa.default_memory_pool().release_unused()
 
 
 def pack_texts(documents: DataFrame) -> DataFrame:

@@ -148,5 +148,6 @@ def pack_documents(documents: DataFrame, vocabulary: str, window: int = 2048, en
                 yield from full()
         if rows:
             yield from full()
+        ids_of.forget()
 
     return documents.select(key, text).mapInArrow(pack, schema)

@@ -28,10 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustrum.llm.arrays import hash_windows, mix, prefix_hash, text_blocks
-from clustrum.llm.exchange import key_groups, pack_texts
+from clustrum.llm.exchange import key_groups, pack_texts, small_batches
 
 #: Bytes of text whose anchors are ranked together in one task.
-RANGE_BYTES = 1 << 24
+RANGE_BYTES = 1 << 23
 
 
 def find_anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -172,7 +172,7 @@ def _second_round(length: int, ranges: int):
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = pa.array([unpack(p) for p in batch.column("packed").to_pylist()], pa.large_binary())
             whole = pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("found"), texts],
                                                names=["doc_id", "found", "text"])
@@ -240,7 +240,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import zstandard
 
     unpack = zstandard.ZstdDecompressor().decompress
-    for batch in batches:
+    for batch in small_batches(batches):
         kept, removed, runs, sizes = [], [], [], []
         for packed, found in zip(batch.column("packed").to_pylist(), batch.column("found").to_pylist()):
             data = np.frombuffer(unpack(packed), np.uint8)

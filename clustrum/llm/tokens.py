@@ -56,6 +56,10 @@ class TextEncoder:
     def _ids(self, text: str) -> bytes:
         return b"".join([i.to_bytes(ID_BYTES, "little") for i in self._encode(text)])
 
+    def forget(self) -> None:
+        """Give back the memory of the kept pieces."""
+        self._kept.clear()
+
     def __call__(self, text: str) -> bytes:
         first, *pieces = text.split(" ")
         kept = self._kept
