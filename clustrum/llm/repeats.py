@@ -66,6 +66,8 @@ def find_anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.
 
 def _rank_least(doc: np.ndarray, *ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each entry: the least document with the same ranks, and the greatest one."""
+    if not len(doc):
+        return doc, doc
     order = np.lexsort((doc, *ranks))
     new = np.zeros(len(order), bool)
     new[:1] = True
