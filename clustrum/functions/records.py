@@ -34,6 +34,11 @@ HEADER_KEY = "id"
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
+def number(text):
+    """A decimal number, else null; a type suffix as in ``1d`` or ``2f`` makes none."""
+    return F.when(~text.rlike(r"[A-Za-z]\s*$"), text.try_cast("double"))
+
+
 def strip_line_end(value) -> Column:
     """Drop one trailing ``\\r\\n``, ``\\n`` or ``\\r`` (plain string functions, no regex)."""
     v = col(value)
@@ -65,7 +70,7 @@ def parse_records(df: DataFrame, value: str = "value") -> DataFrame:
 
     parts = parts.withColumn("_key", unquote(field(1)))
     key = F.when(F.col("_key").rlike(_INTEGER), F.col("_key").try_cast("bigint"))
-    feats = [field(i).try_cast("double") for i in FEATURE_FIELDS]
+    feats = [number(field(i)) for i in FEATURE_FIELDS]
     feats_ok = F.lit(True)
     for f in feats:
         feats_ok = feats_ok & is_finite(f)
@@ -91,7 +96,7 @@ def positional_features(value) -> Column:
                         lambda x: F.trim(x))
     n = F.size(parts)
     body = F.slice(parts, 3, F.greatest(n - 3, F.lit(0)))
-    nums = F.transform(body, lambda x: x.try_cast("double"))
+    nums = F.transform(body, number)
     ok = (n >= 4) & F.forall(nums, lambda x: x.isNotNull() & ~F.isnan(x)
                              & (x != F.lit(float("inf"))) & (x != F.lit(float("-inf"))))
     return F.when(ok, nums)

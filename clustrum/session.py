@@ -32,7 +32,6 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder on shared storage")
     root = tempfile.mkdtemp(prefix="clustrum-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 

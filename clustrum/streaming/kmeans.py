@@ -256,12 +256,12 @@ def stream_line_files(spark: SparkSession, path: str, files_per_batch: int = 1)
     """Line files (Parquet with ``file``, ``line_no``, ``value``) as a stream, oldest first."""
     from clustrum.sources.tables import READING_LINES_SCHEMA
     return (spark.readStream.schema(READING_LINES_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+            .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").parquet(path))
 
 
 def stream_text_files(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """Plain text files as a stream of lines with their file path (line numbers unknown)."""
-    df = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
+    df = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
           .load(path))
     return df.select(F.col("_metadata.file_path").alias("file"),
                      F.lit(None).cast("int").alias("line_no"), "value")
