@@ -23,7 +23,7 @@ STRICT_TERMS = ("casino", "porn", "spam", "viagra", "warez", "xxx")
 
 #: Different terms of this list count together.
 SOFT_TERMS = ("ads", "adult", "bet", "bets", "bonus", "cheap", "click", "deals", "free", "loan",
-              "pills", "poker", "sex", "track", "win", "x")
+              "pills", "poker", "sex", "track", "win")
 
 #: Number of different soft terms that blocks an address.
 SOFT_LIMIT = 2
