@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clustrum.llm.decontamination import find_leaks
 from clustrum.llm.ngram_join import join_similar
@@ -32,7 +33,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return docs.join(classes.where("class_id = doc_id").select("doc_id"), "doc_id", "left_semi")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _whole_characters(kept: pd.Series) -> pd.Series:
     return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
 
