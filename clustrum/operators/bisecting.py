@@ -87,13 +87,15 @@ class BisectingTree:
 
 
 def _node_starts(df: DataFrame, node: str, features: Sequence[str], key: str, nodes):
+    """Two start centres per node; none for a node whose rows are all equal."""
     first = F.col(features[0])
     vec = F.array(*[F.col(f) for f in features])
     rows = (df.where(F.col(node).isin(list(nodes))).groupBy(node).agg(
         F.min(F.struct(first.alias("f"), F.col(key).alias("k"), vec.alias("v"))).alias("lo"),
-        F.max(F.struct(first.alias("f"), (-F.col(key)).alias("k"), vec.alias("v"))).alias("hi"))
+        F.max(F.struct(first.alias("f"), (-F.col(key)).alias("k"), vec.alias("v"))).alias("hi"),
+        (F.min(vec) == F.max(vec)).alias("equal"))
         .collect())
-    return {r[node]: sorted([list(r["lo"]["v"]), list(r["hi"]["v"])]) for r in rows}
+    return {r[node]: sorted([list(r["lo"]["v"]), list(r["hi"]["v"])]) for r in rows if not r["equal"]}
 
 
 def _split_nodes(df: DataFrame, node: str, features: Sequence[str], starts: dict,
@@ -155,7 +157,7 @@ def fit_bisecting(df: DataFrame, features: Sequence[str], key: str = "id", k: in
             chosen = divisible[:k - len(tree.leaves)]
             with_node = data.withColumn("_node", tree.node_expr())
             starts = _node_starts(with_node, "_node", features, key, chosen)
-            blocked.update(n for n in chosen if starts[n][0] == starts[n][1])
+            blocked.update(n for n in chosen if n not in starts)
             chosen = [n for n in chosen if n not in blocked]
             if not chosen:
                 continue

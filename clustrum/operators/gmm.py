@@ -46,19 +46,28 @@ def _precision(cov: np.ndarray):
     return inv, logdet
 
 
-def fit_labelled_mixture(df: DataFrame, features: Sequence[str], label: str) -> MixtureParams:
-    """One Gaussian per label value (0..k-1), from one grouped aggregation."""
+def fit_labelled_mixture(df: DataFrame, features: Sequence[str], label: str,
+                         k: int = 2) -> MixtureParams:
+    """One Gaussian per label value (0..k-1), from one grouped aggregation.
+
+    A label without rows keeps its number and gets the weight 0.
+    """
     d = len(features)
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(F.col(f)).alias(f"m{i}") for i, f in enumerate(features)]
     for i in range(d):
         for j in range(i, d):
             aggs.append(F.covar_pop(F.col(features[i]), F.col(features[j])).alias(f"c{i}_{j}"))
-    rows = sorted(df.where(F.col(label).isNotNull()).groupBy(label).agg(*aggs).collect(),
-                  key=lambda r: r[label])
-    total = sum(r["n"] for r in rows)
+    rows = {r[label]: r for r in df.where(F.col(label).isin(*range(k))).groupBy(label).agg(*aggs).collect()}
+    total = sum(r["n"] for r in rows.values())
     weights, means, covs = [], [], []
-    for r in rows:
+    for value in range(k):
+        if value not in rows:
+            weights.append(0.0)
+            means.append([0.0] * d)
+            covs.append(np.eye(d).tolist())
+            continue
+        r = rows[value]
         weights.append(r["n"] / total)
         means.append([r[f"m{i}"] for i in range(d)])
         cov = np.zeros((d, d))

@@ -5,10 +5,10 @@ table (one row per group) joined to the cached rows; the join is a
 broadcast while that table is small and a salted shuffle join otherwise,
 so a hot group with a large share of the rows is spread over many tasks.
 Each pass then sums rows per (group, cluster) with map-side partial
-aggregation.  The centres table of each pass is either collected (small)
-or checkpointed to the shared checkpoint folder, so the lineage does not
-grow with the number of passes.  Groups whose two start rows coincide
-(fewer than two distinct vectors) are not fitted.
+aggregation, over the groups whose centres still move.  The centres table
+of each pass is checkpointed to the shared checkpoint folder, so the lineage
+does not grow with the number of passes.  Groups with fewer than two distinct
+vectors are not fitted.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustrum.operators.kmeans import MAX_ITER, TOLERANCE
-from clustrum.session import BROADCAST_MAX_ROWS, join_small
+from clustrum.session import BROADCAST_MAX_ROWS, join_small, work_root
 
 
 def _dist(features, prefix):
@@ -40,14 +40,6 @@ def _ordered(df: DataFrame, d: int) -> DataFrame:
     return df.withColumns(cols)
 
 
-def _materialise(df: DataFrame, max_rows: int) -> DataFrame:
-    """A small table is collected and rebuilt locally; a large one is checkpointed."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        return df.sparkSession.createDataFrame(rows, df.schema)
-    return df.checkpoint(eager=True)
-
-
 def fit_grouped_kmeans(df: DataFrame, group: str, features: Sequence[str], key: str,
                        max_iter: int = MAX_ITER, tol: float = TOLERANCE,
                        max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -57,20 +49,21 @@ def fit_grouped_kmeans(df: DataFrame, group: str, features: Sequence[str], key:
     """
     features = list(features)
     d = len(features)
+    work_root(df.sparkSession)
     data = df.select(group, key, *features).persist(StorageLevel.MEMORY_AND_DISK)
     first = F.col(features[0])
     vec = F.array(*[F.col(f) for f in features])
     starts = data.groupBy(group).agg(
         F.min(F.struct(first.alias("f"), F.col(key).alias("k"), vec.alias("v"))).alias("lo"),
         F.max(F.struct(first.alias("f"), (-F.col(key)).alias("k"), vec.alias("v"))).alias("hi"),
-        F.count_distinct(vec).alias("distinct"))
-    centers = starts.where(F.col("distinct") >= 2).select(
+        (F.min(vec) < F.max(vec)).alias("differ"))
+    centers = starts.where("differ").select(
         group, *[F.col("lo.v")[i].alias(f"a{i}") for i in range(d)],
         *[F.col("hi.v")[i].alias(f"b{i}") for i in range(d)])
-    centers = _materialise(_ordered(centers, d), max_rows)
+    centers = _ordered(centers, d).withColumn("_moved", F.lit(float("inf"))).checkpoint()
     try:
         for _ in range(max_iter):
-            joined = join_small(data, centers, group, max_rows=max_rows, salt_key=key)
+            joined = join_small(data, centers.where(F.col("_moved") > tol), group, max_rows=max_rows, salt_key=key)
             cl = F.when(_dist(features, "b") < _dist(features, "a"), 1).otherwise(0)
             sums = (joined.select(group, cl.alias("_c"), *features)
                     .groupBy(group).agg(
@@ -86,13 +79,12 @@ def fit_grouped_kmeans(df: DataFrame, group: str, features: Sequence[str], key:
             moved_expr = F.greatest(*[F.abs(new_cols[f"{p}{i}"] - F.col(f"{p}{i}")) /
                                       F.greatest(F.lit(1.0), F.abs(F.col(f"{p}{i}")))
                                       for p in "ab" for i in range(d)])
-            upd = upd.withColumn("_moved", moved_expr).withColumns(new_cols)
-            new = _materialise(_ordered(upd.select(group, "_moved", *[f"{p}{i}" for p in "ab" for i in range(d)]), d),
-                               max_rows)
-            moved = new.agg(F.max("_moved")).first()[0]
-            centers = new.drop("_moved")
-            if moved is None or moved <= tol:
-                return centers
+            upd = upd.withColumn("_moved", F.when(F.col("m0").isNotNull(), moved_expr).otherwise(0.0)) \
+                .withColumns(new_cols)
+            centers = _ordered(upd.select(group, "_moved", *[f"{p}{i}" for p in "ab" for i in range(d)]), d) \
+                .checkpoint()
+            if centers.where(F.col("_moved") > tol).isEmpty():
+                return centers.drop("_moved")
         raise RuntimeError(f"grouped k-means did not converge in {max_iter} iterations")
     finally:
         data.unpersist()

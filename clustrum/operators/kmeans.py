@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clustrum.functions.columns import nearest_center
+from clustrum.operators.ranking import global_rank
 
 MAX_ITER = 1000
 TOLERANCE = 1e-12
@@ -85,6 +86,19 @@ def extreme_rows(df: DataFrame, features: Sequence[str], key: str) -> list[list[
     return [list(lo[0]["v"]), list(hi[0]["v"])]
 
 
+def spaced_rows(df: DataFrame, features: Sequence[str], key: str, k: int) -> list[list[float]]:
+    """Feature vectors of ``k`` rows at equal steps of the order by first feature, then key."""
+    ranked = global_rank(df, [features[0], key], "_rank")
+    n = df.count()
+    if not n:
+        raise ValueError("cannot fit centres: no rows")
+    at = [j * (n - 1) // (k - 1) for j in range(k)]
+    vec = F.array(*[F.col(f).cast("double") for f in features]).alias("v")
+    found = {r["_rank"]: list(r["v"])
+             for r in ranked.where(F.col("_rank").isin(at)).select("_rank", vec).collect()}
+    return [found[i] for i in at]
+
+
 def cluster_sums(df: DataFrame, features: Sequence[str], centers, extra_group=None):
     """One pass: per nearest centre, the row count and the feature sums."""
     cluster, _ = nearest_center(features, centers)
@@ -136,11 +150,17 @@ def lloyd(df: DataFrame, features: Sequence[str], init: Sequence[Sequence[float]
 
 
 def fit_kmeans(df: DataFrame, features: Sequence[str], key: str = "id",
-               max_iter: int = MAX_ITER, tol: float = TOLERANCE) -> CentroidModel:
-    """Two centres by Lloyd's algorithm from the extreme rows of the first feature."""
+               max_iter: int = MAX_ITER, tol: float = TOLERANCE, k: int = 2) -> CentroidModel:
+    """``k`` centres by Lloyd's algorithm.
+
+    Two centres start from the extreme rows of the first feature, more of
+    them from rows at equal steps of its order.
+    """
+    if k < 2:
+        raise ValueError("k must be 2 or more")
     data = df.select(key, *features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        init = extreme_rows(data, features, key)
+        init = extreme_rows(data, features, key) if k == 2 else spaced_rows(data, features, key, k)
         return lloyd(data, features, init, max_iter, tol)
     finally:
         data.unpersist()
@@ -161,7 +181,7 @@ def cost(df: DataFrame, model: CentroidModel) -> tuple[int, float]:
 
 
 def fit_kmeans_mllib(df: DataFrame, features: Sequence[str], k: int, seed: int = 1,
-                     max_iter: int = 20):
+                     max_iter: int = 200):
     """MLlib k-means (k-means|| start); returns the fitted model and its training cost."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler

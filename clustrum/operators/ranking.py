@@ -9,30 +9,31 @@ partition's offset plus its position inside the partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def global_rank(df: DataFrame, key: str, rank_col: str = "rank",
+def global_rank(df: DataFrame, key: str | Sequence[str], rank_col: str = "rank",
                 partitions: int | None = None) -> DataFrame:
-    """Add a 0-based rank by ascending ``key`` (keys must be distinct)."""
+    """Add a 0-based rank by ascending ``key``, one or several columns (keys must be distinct)."""
+    keys = [key] if isinstance(key, str) else list(key)
     spark = df.sparkSession
     n = partitions or max(spark.sparkContext.defaultParallelism,
                           int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = (df.repartitionByRange(n, F.col(key)).sortWithinPartitions(key)
+    ordered = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                .withColumns({"_pid": F.spark_partition_id(),
                              "_mid": F.monotonically_increasing_id()})
                .persist(StorageLevel.MEMORY_AND_DISK))
     stats = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"),
                                         F.min("_mid").alias("first")).collect()
-    offsets, total = {}, 0
+    # What to add to a row's running id to get its rank, by partition number.
+    shift, total = [0] * (1 + max((r["_pid"] for r in stats), default=0)), 0
     for r in sorted(stats, key=lambda r: r["_pid"]):
-        offsets[r["_pid"]] = (total, r["first"])
+        shift[r["_pid"]] = total - r["first"]
         total += r["n"]
-    start = F.create_map(*[x for p, (o, _) in offsets.items() for x in (F.lit(p), F.lit(o))])
-    first = F.create_map(*[x for p, (_, f) in offsets.items() for x in (F.lit(p), F.lit(f))])
-    if not offsets:
-        return ordered.withColumn(rank_col, F.lit(None).cast("bigint")).drop("_pid", "_mid")
-    rank = F.element_at(start, F.col("_pid")) + F.col("_mid") - F.element_at(first, F.col("_pid"))
+    shifts = F.array(*[F.lit(s).cast("bigint") for s in shift])
+    rank = F.col("_mid") + F.element_at(shifts, F.col("_pid") + 1)
     return ordered.withColumn(rank_col, rank.cast("bigint")).drop("_pid", "_mid")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,23 +17,24 @@ TRAIN = "train"
 Z = zcols(OCCUPANCY_FEATURES)
 
 
-def occupancy_rows(readings: DataFrame) -> DataFrame:
-    """Valid readings, one per id, with the room code normalised.
+def occupancy_rows(readings: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Valid readings, one per id: ``id``, ``split``, the features and the ``extra`` columns.
 
-    Rows sharing an id are exact copies of each other, so a hash distinct
-    removes them.
+    Nothing else is read or shuffled.  Rows sharing an id are exact copies
+    of each other, so a hash distinct removes them.  ``room`` is trimmed
+    and upper-cased.
     """
-    return clean(readings, OCCUPANCY_FEATURES, "id").withColumn("room", canonical_text("room"))
+    rows = clean(readings.select("id", "split", *OCCUPANCY_FEATURES, *extra), OCCUPANCY_FEATURES, "id")
+    return rows.withColumn("room", canonical_text("room")) if "room" in extra else rows
 
 
-def occupancy_scaled(readings: DataFrame, scaling: str = "split") -> DataFrame:
-    """Valid readings with ``z_<feature>`` columns.
+def scale_occupancy(rows: DataFrame, scaling: str = "split") -> DataFrame:
+    """Add ``z_<feature>`` columns to the rows of :func:`occupancy_rows`.
 
     ``scaling="split"`` z-scores each split with its own statistics, as the
     occupancy evaluation does for each of its files; ``"train"`` uses the
     training split's statistics for every row.
     """
-    rows = occupancy_rows(readings).persist(StorageLevel.MEMORY_AND_DISK)
     if scaling == "split":
         return standardize_by(rows, OCCUPANCY_FEATURES, "split")
     if scaling == "train":
@@ -41,8 +43,13 @@ def occupancy_scaled(readings: DataFrame, scaling: str = "split") -> DataFrame:
     raise ValueError("scaling must be 'split' or 'train'")
 
 
-def traffic_rows(reports: DataFrame) -> DataFrame:
-    """Usable traffic reports, one per (report_id, ts).
+def occupancy_scaled(readings: DataFrame, scaling: str = "split", extra: Sequence[str] = ()) -> DataFrame:
+    """Valid readings with ``z_<feature>`` columns; see :func:`scale_occupancy`."""
+    return scale_occupancy(occupancy_rows(readings, extra), scaling)
+
+
+def traffic_rows(reports: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Usable traffic reports, one per (report_id, ts), with their measures and ``extra`` columns.
 
     A report is usable when its three measures are present and its status,
     trimmed and upper-cased, is ``OK``.  A re-sent report keeps the copy
@@ -50,7 +57,7 @@ def traffic_rows(reports: DataFrame) -> DataFrame:
     map-side partial minima, so it never sorts a segment's reports.
     """
     ok = reports.where(all_finite(TRAFFIC_FEATURES) & (canonical_text("status") == "OK"))
-    other = [c for c in ok.columns if c not in ("reading_id", "report_id", "ts")]
+    other = [*TRAFFIC_FEATURES, *extra]
     kept = ok.groupBy("report_id", "ts").agg(
         F.min(F.struct("reading_id", *other)).alias("r"))
     return kept.select("r.reading_id", "report_id", "ts", *[f"r.{c}" for c in other])

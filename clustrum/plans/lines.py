@@ -16,6 +16,7 @@ from clustrum.functions.columns import utc_datetime_text
 from clustrum.functions.records import decode_utf8, parse_records, positional_features, render_record
 from clustrum.operators.prepare import OCCUPANCY_FEATURES
 from clustrum.plans.common import occupancy_rows
+from clustrum.streaming.kmeans import parse_messages
 from clustrum.session import new_work_dir, spread
 from clustrum.sources.tables import read_table
 from clustrum.sources.topic import to_messages, write_message_files
@@ -38,7 +39,7 @@ def parsed_lines(df: DataFrame) -> DataFrame:
 
 def parsed_messages(df: DataFrame) -> DataFrame:
     """Topic rows with their value decoded as UTF-8 and parsed as a record."""
-    return parse_records(df.withColumn("_text", decode_utf8("value")), "_text").drop("_text")
+    return parse_messages(df)
 
 
 def parse_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +123,7 @@ def publish_readings_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     each number in Java's round-trip decimal form; the messages are kept
     in the topic layout below the work folder.
     """
-    rows = occupancy_rows(read_table(spark, folder, "room_readings"))
+    rows = occupancy_rows(read_table(spark, folder, "room_readings"), ["date", "Occupancy"])
     out = rows.select("id", render_record("id", utc_datetime_text("date"), OCCUPANCY_FEATURES,
                                           "Occupancy").alias("value"))
     write_message_files(to_messages(out), f"{new_work_dir(spark, 'publish_readings')}/messages",
@@ -168,7 +169,7 @@ def topic_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Clean readings as keyless topic messages (null key, UTF-8 value), kept in topic layout."""
-    rows = occupancy_rows(read_table(spark, folder, "room_readings"))
+    rows = occupancy_rows(read_table(spark, folder, "room_readings"), ["date", "Occupancy"])
     text = rows.select(render_record("id", utc_datetime_text("date"), OCCUPANCY_FEATURES,
                                      "Occupancy").alias("value"))
     out = f"{new_work_dir(spark, 'topic_sink')}/messages"

@@ -15,8 +15,10 @@ also write artifacts put them below the session's shared work folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,11 +26,13 @@ from clustrum.functions.columns import utc_day
 from clustrum.operators import report
 from clustrum.operators.bisecting import fit_bisecting
 from clustrum.operators.gmm import fit_labelled_mixture, fit_mixture, posteriors
-from clustrum.operators.kmeans import CentroidModel, cluster_sizes, cost, fit_kmeans, fit_kmeans_mllib
+from clustrum.operators.kmeans import (
+    CentroidModel, cluster_sizes, cluster_sums, cost, fit_kmeans, fit_kmeans_mllib)
 from clustrum.operators.pca import fit_pca, project
 from clustrum.operators.prepare import (
     OCCUPANCY_FEATURES, assemble, feature_stats, global_stats, invalid_rows)
-from clustrum.plans.common import TEST_SPLITS, TRAIN, Z, occupancy_rows, occupancy_scaled
+from clustrum.plans.common import (
+    TEST_SPLITS, TRAIN, Z, occupancy_rows, occupancy_scaled, scale_occupancy)
 from clustrum.session import new_work_dir
 from clustrum.sources.tables import read_table
 
@@ -50,15 +54,22 @@ def _tests(df: DataFrame) -> DataFrame:
 
 
 class Fitted:
-    """Scaled readings (over cached clean rows) with a two-centre model fitted on train."""
+    """Scaled readings (over cached clean rows) with a two-centre model fitted on train.
+
+    Only the columns a job names in ``extra`` are read beside the features.
+    A job that returns model figures uses it in a ``with`` block, which frees
+    the cached rows; a job that returns scored rows leaves them cached, as
+    its result is computed from them later.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, scaling: str = "split",
-                 method: str = "kmeans"):
+                 method: str = "kmeans", extra: Sequence[str] = (), k: int = 2):
         self.spark = spark
-        self.scaled = occupancy_scaled(readings(spark, folder), scaling)
+        self.rows = occupancy_rows(readings(spark, folder), extra).persist(StorageLevel.MEMORY_AND_DISK)
+        self.scaled = scale_occupancy(self.rows, scaling)
         train = _train(self.scaled)
         if method == "kmeans":
-            self.model = fit_kmeans(train, Z)
+            self.model = fit_kmeans(train, Z, k=k)
             self.tree = None
         elif method == "bisecting":
             self.tree = fit_bisecting(train, Z, k=2)
@@ -66,6 +77,12 @@ class Fitted:
         else:
             raise ValueError(method)
 
+    def __enter__(self) -> Fitted:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.rows.unpersist()
+
     def scored(self, distance: bool = False) -> DataFrame:
         if self.tree is not None:
             return self.tree.assign(self.scaled)
@@ -89,8 +106,8 @@ def _model_row_frame(spark, rows, schema) -> DataFrame:
 
 def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Two k-means centres of the z-scored training readings: (cluster, position, value)."""
-    fit = Fitted(spark, folder)
-    return fit.centers().select("cluster", "position", "value")
+    with Fitted(spark, folder) as fit:
+        return fit.centers().select("cluster", "position", "value")
 
 
 def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,16 +118,16 @@ def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_sizes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Training readings per k-means cluster (empty clusters as 0), with k."""
-    fit = Fitted(spark, folder)
-    sizes = cluster_sizes(_train(fit.scaled), fit.model)
+    with Fitted(spark, folder) as fit:
+        sizes = cluster_sizes(_train(fit.scaled), fit.model)
     schema = "cluster int, size bigint, k int"
     return spark.createDataFrame([(j, int(s), fit.model.k) for j, s in enumerate(sizes)], schema)
 
 
 def kmeans_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Within-cluster sum of squared distances of the training readings."""
-    fit = Fitted(spark, folder)
-    n, c = cost(_train(fit.scaled), fit.model)
+    with Fitted(spark, folder) as fit:
+        n, c = cost(_train(fit.scaled), fit.model)
     return spark.createDataFrame([(int(n), float(c), c / n if n else None)],
                                  "rows bigint, cost double, mean_cost double")
 
@@ -131,10 +148,21 @@ def kmeans_k_sweep(spark: SparkSession, folder: str, ks=range(2, 9), seed: int =
     return spark.createDataFrame(rows, "k int, cost double, sizes array<bigint>, iterations int")
 
 
+def kmeans_any_k(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Every valid reading with the nearest of ``k`` trained centres and its distance.
+
+    Writes the centres as (cluster, feature, value).
+    """
+    fit = Fitted(spark, folder, k=k)
+    fit.centers().select("cluster", "feature", "value") \
+        .write.parquet(f"{new_work_dir(spark, 'kmeans_any_k')}/centers")
+    return fit.scored(distance=True).select("id", "split", "cluster", "distance")
+
+
 def bisecting_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Two-leaf bisecting tree on z-scored training readings: leaf centres and sizes."""
-    fit = Fitted(spark, folder, method="bisecting")
-    sizes = fit.model.sizes_at_fit
+    with Fitted(spark, folder, method="bisecting") as fit:
+        sizes = fit.model.sizes_at_fit
     rows = [(j, p, float(v), int(sizes[j])) for j, c in enumerate(fit.model.centers)
             for p, v in enumerate(c)]
     return spark.createDataFrame(rows, "cluster int, position int, value double, size bigint")
@@ -168,7 +196,8 @@ def gmm_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _labelled_mixture(spark, folder):
-    scaled = occupancy_scaled(readings(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = occupancy_rows(readings(spark, folder), ["Occupancy"]).persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = scale_occupancy(rows)
     params = fit_labelled_mixture(_train(scaled), Z, "Occupancy")
     return scaled, params
 
@@ -189,7 +218,8 @@ def gmm_uncertain_rows(spark: SparkSession, folder: str, threshold: float = 0.9)
 
 def occupancy_gmm(spark: SparkSession, folder: str) -> DataFrame:
     """EM mixture on scaled training readings: training sizes and the pooled test mismatch rate."""
-    scaled = occupancy_scaled(readings(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = occupancy_rows(readings(spark, folder), ["Occupancy"]).persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = scale_occupancy(rows)
     params, _ = fit_mixture(_train(scaled).select(*Z), Z, k=2, seed=2, max_iter=20)
     scored = posteriors(scaled, params)
     sizes = cluster_sizes(_train(scored), CentroidModel(Z, params.means), "cluster")
@@ -225,14 +255,14 @@ def occupancy_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     Writes the exclusion counts, the centres, the per-split scaling
     statistics and the PCA points of both test splits.
     """
-    fit = Fitted(spark, folder)
+    fit = Fitted(spark, folder, extra=["Occupancy"])
     _write_occupancy_artifacts(spark, fit, readings(spark, folder), "occupancy_kmeans")
     return _evaluation(_tests(fit.scored()))
 
 
 def occupancy_bisecting(spark: SparkSession, folder: str) -> DataFrame:
     """The occupancy evaluation with a two-leaf bisecting tree, with training leaf sizes."""
-    fit = Fitted(spark, folder, method="bisecting")
+    fit = Fitted(spark, folder, method="bisecting", extra=["Occupancy"])
     _write_occupancy_artifacts(spark, fit, readings(spark, folder), "occupancy_bisecting",
                                with_stats=False)
     sizes = fit.model.sizes_at_fit
@@ -243,20 +273,20 @@ def occupancy_bisecting(spark: SparkSession, folder: str) -> DataFrame:
 
 def occupancy_kmeans_train_scaling(spark: SparkSession, folder: str) -> DataFrame:
     """The k-means evaluation with every split scaled by the training statistics."""
-    fit = Fitted(spark, folder, scaling="train")
+    fit = Fitted(spark, folder, scaling="train", extra=["Occupancy"])
     return _evaluation(_tests(fit.scored()), aligned=False)
 
 
 def split_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per test split: scored readings, mismatches with occupancy and unlabeled readings."""
-    fit = Fitted(spark, folder)
+    fit = Fitted(spark, folder, extra=["Occupancy"])
     return report.mismatch_counts(_tests(fit.scored())).select(
         "split", "total", "mismatches", "unlabeled")
 
 
 def mismatch_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled disagreement of both test splits: total mismatches over total rows."""
-    fit = Fitted(spark, folder)
+    fit = Fitted(spark, folder, extra=["Occupancy"])
     counts = report.mismatch_counts(_tests(fit.scored()))
     pooled = counts.agg(F.sum("mismatches").cast("bigint").alias("mismatches"),
                         F.sum("total").cast("bigint").alias("total"))
@@ -267,7 +297,7 @@ def mismatch_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Test readings whose cluster disagrees with a recorded occupancy."""
-    fit = Fitted(spark, folder)
+    fit = Fitted(spark, folder, extra=["date", "room", "Occupancy"])
     s = _tests(fit.scored())
     return (s.where(F.col("Occupancy").isNotNull() & (F.col("Occupancy") != F.col("cluster")))
             .select("id", "split", "date", "room", "Occupancy", "cluster"))
@@ -282,7 +312,7 @@ def name_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The five smallest-id scored readings of each test split."""
-    fit = Fitted(spark, folder)
+    fit = Fitted(spark, folder, extra=["Occupancy"])
     s = fit.scored().withColumn("z", F.array(*Z))
     return report.first_rows(s, [F.col("id")], n, "split", TEST_SPLITS) \
         .select("split", "id", "z", "Occupancy", "cluster")
@@ -290,14 +320,14 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 def cluster_label_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per test split, cluster and occupancy value (null included)."""
-    fit = Fitted(spark, folder)
+    fit = Fitted(spark, folder, extra=["Occupancy"])
     return (_tests(fit.scored()).groupBy("split", "cluster", F.col("Occupancy").alias("occupancy"))
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
 def cluster_majority_label(spark: SparkSession, folder: str) -> DataFrame:
     """Label each cluster with its training majority and measure test accuracy."""
-    fit = Fitted(spark, folder)
+    fit = Fitted(spark, folder, extra=["Occupancy"])
     scored = fit.scored()
     votes = (_train(scored).where(F.col("Occupancy").isNotNull())
              .groupBy("cluster", "Occupancy").count().collect())
@@ -323,7 +353,7 @@ def compare_occupancy_clusterers(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled test mismatch rate of k-means and of bisecting k-means, same preparation."""
     out = None
     for method in ("kmeans", "bisecting"):
-        fit = Fitted(spark, folder, method=method)
+        fit = Fitted(spark, folder, method=method, extra=["Occupancy"])
         counts = report.mismatch_counts(_tests(fit.scored())).agg(
             F.sum("mismatches").cast("bigint").alias("mismatches"),
             F.sum("total").cast("bigint").alias("total")).first()
@@ -353,7 +383,7 @@ def label_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     ``|x|^2 - 2 x.mean_G + mean_G(|y|^2)``, so each row needs only the
     per-group count, mean vector and mean squared norm: no pairs are formed.
     """
-    rows = occupancy_rows(readings(spark, folder))
+    rows = occupancy_rows(readings(spark, folder), ["Occupancy"])
     train = _train(rows)
     stats = global_stats(train, FEATURES)
     from clustrum.operators.prepare import standardize_with
@@ -438,7 +468,7 @@ def feature_profile(spark: SparkSession, folder: str) -> DataFrame:
     feature's figures side by side; only the small result is reshaped.
     """
     from clustrum.functions.columns import is_finite
-    rows = readings(spark, folder).distinct()
+    rows = readings(spark, folder).select("id", "split", *FEATURES).distinct()
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, f in enumerate(FEATURES):
         c = F.col(f)
@@ -462,7 +492,7 @@ def approx_feature_quantiles(spark: SparkSession, folder: str,
     masked to null, which the sketch ignores.
     """
     from clustrum.functions.columns import is_finite
-    rows = readings(spark, folder).distinct()
+    rows = readings(spark, folder).select("id", "split", *FEATURES).distinct()
     aggs = [F.percentile_approx(F.when(is_finite(f), F.col(f)), list(probabilities), accuracy)
             .alias(f"q_{i}") for i, f in enumerate(FEATURES)]
     wide = rows.groupBy("split").agg(*aggs)
@@ -527,8 +557,9 @@ def sampled_kmeans(spark: SparkSession, folder: str, fraction: float = 0.01,
                    seed: int = 11) -> DataFrame:
     """Two centres fitted on a ~1% Bernoulli sample of scaled training rows.
 
-    The training split is z-scored with its full statistics first; the
-    sample only cuts the cost of the Lloyd passes.
+    The training split is z-scored with its full statistics first.  The
+    sample cuts the cost of the Lloyd passes; one last averaging pass over
+    all training rows removes most of the sampling error.
     """
     scaled = occupancy_scaled(readings(spark, folder))
     sample = _train(scaled).sample(withReplacement=False, fraction=fraction, seed=seed) \
@@ -538,14 +569,17 @@ def sampled_kmeans(spark: SparkSession, folder: str, fraction: float = 0.01,
         model = fit_kmeans(sample, Z)
     finally:
         sample.unpersist()
-    rows = [(j, p, float(v), int(n)) for j, c in enumerate(model.centers) for p, v in enumerate(c)]
+    sums = cluster_sums(_train(scaled), Z, model.centers)
+    centers = sorted([v / sums[j][0] for v in sums[j][1]] if j in sums else c
+                     for j, c in enumerate(model.centers))
+    rows = [(j, p, float(v), int(n)) for j, c in enumerate(centers) for p, v in enumerate(c)]
     return spark.createDataFrame(rows, "cluster int, position int, value double, sample_rows bigint")
 
 
 def centers_in_raw_units(spark: SparkSession, folder: str) -> DataFrame:
     """The z-scored k-means centres translated back with the training means and deviations."""
-    fit = Fitted(spark, folder)
-    stats = global_stats(_train(occupancy_rows(readings(spark, folder))), FEATURES)
+    with Fitted(spark, folder) as fit:
+        stats = global_stats(_train(fit.rows), FEATURES)
     rows = []
     for j, c in enumerate(fit.model.centers):
         for p, v in enumerate(c):
@@ -563,7 +597,6 @@ def nearest_readings_to_centers(spark: SparkSession, folder: str, n: int = 5) ->
     for j in range(fit.model.k):
         top = (s.where(F.col("cluster") == j).orderBy("distance", "id").limit(n))
         parts = top if parts is None else parts.unionByName(top)
-    from pyspark.sql import Window
     w = Window.partitionBy("cluster").orderBy("distance", "id")
     return parts.withColumn("rank", F.row_number().over(w)) \
         .select("cluster", "rank", "id", "distance", *FEATURES)
@@ -571,10 +604,9 @@ def nearest_readings_to_centers(spark: SparkSession, folder: str, n: int = 5) ->
 
 def reading_distance_outliers(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """The ``n`` training readings farthest from their own centre."""
-    fit = Fitted(spark, folder)
+    fit = Fitted(spark, folder, extra=["room"])
     s = _train(fit.scored(distance=True))
     top = s.orderBy(F.col("distance").desc(), F.col("id")).limit(n)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("distance").desc(), F.col("id"))
     return top.withColumn("rank", F.row_number().over(w)) \
         .select("rank", "id", "room", "cluster", "distance")
@@ -582,13 +614,52 @@ def reading_distance_outliers(spark: SparkSession, folder: str, n: int = 100) ->
 
 def room_daily_occupied_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per room and UTC day, the share of readings in the occupied-looking cluster."""
-    fit = Fitted(spark, folder)
+    fit = Fitted(spark, folder, extra=["date", "room"])
     s = fit.scored().withColumn("day", utc_day("date"))
     return (s.groupBy("room", "day").agg(F.count(F.lit(1)).alias("readings"),
                                          F.count_if(F.col("cluster") == 1).alias("occupied"))
             .withColumn("share", F.col("occupied") / F.col("readings")))
 
 
+def _join_runs(parts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Put neighbouring runs of readings together: one run per ``keys``, in ``order``.
+
+    A run has its first and last cluster, its length and its switches; where two
+    runs meet, one more switch may lie between them.
+    """
+    before = F.lag("last").over(Window.partitionBy(*keys).orderBy(*order))
+    met = parts.withColumn("_before", before)
+    at = F.struct(*order)
+    return met.groupBy(*keys).agg(
+        F.min_by("first", at).alias("first"), F.max_by("last", at).alias("last"),
+        F.sum("readings").alias("readings"),
+        F.sum(F.col("to_occupied") + F.when((F.col("_before") == 0) & (F.col("first") == 1), 1)
+              .otherwise(0)).alias("to_occupied"),
+        F.sum(F.col("to_empty") + F.when((F.col("_before") == 1) & (F.col("first") == 0), 1)
+              .otherwise(0)).alias("to_empty"))
+
+
+def room_cluster_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per room: how often consecutive readings switch between the two clusters.
+
+    Readings are put in order within a minute first, then minutes within a
+    day, then days, so a busy room is spread over many tasks.
+    """
+    scored = Fitted(spark, folder, extra=["date", "room"]).scored()
+    zero = F.lit(0).cast("bigint")
+    runs = scored.select(
+        "room", F.date_trunc("day", "date").alias("day"), F.date_trunc("minute", "date").alias("minute"),
+        "date", "id", F.col("cluster").alias("first"), F.col("cluster").alias("last"),
+        F.lit(1).cast("bigint").alias("readings"), zero.alias("to_occupied"), zero.alias("to_empty"))
+    runs = _join_runs(runs, ["room", "day", "minute"], ["date", "id"])
+    runs = _join_runs(runs, ["room", "day"], ["minute"])
+    runs = _join_runs(runs, ["room"], ["day"])
+    pairs = F.col("readings") - 1
+    return runs.select("room", "readings", "to_occupied", "to_empty",
+                       F.when(pairs > 0, (F.col("to_occupied") + F.col("to_empty")) / pairs)
+                       .alias("switch_rate"))
+
+
 def load_room_readings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw log: declared schema, quarantine unusable rows, one row per id.
 
@@ -598,7 +669,7 @@ def load_room_readings(spark: SparkSession, folder: str, out_dir: str | None = N
     """
     out = out_dir or new_work_dir(spark, "load_room_readings")
     raw = readings(spark, folder)
-    clean = occupancy_rows(raw).select(*[f.name for f in raw.schema.fields])
+    clean = occupancy_rows(raw, ["date", "room", "Occupancy"]).select(*[f.name for f in raw.schema.fields])
     clean.write.mode("overwrite").partitionBy("split").parquet(f"{out}/clean")
     bad = invalid_rows(raw, FEATURES)
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -623,7 +694,7 @@ def per_room_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """
     from clustrum.operators.grouped_kmeans import assign_grouped, fit_grouped_kmeans
     from clustrum.operators.prepare import standardize_by
-    train = _train(occupancy_rows(readings(spark, folder)))
+    train = _train(occupancy_rows(readings(spark, folder), ["room"]))
     z = standardize_by(train, FEATURES, "room", salt_key="id").select("room", "id", *Z) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     centers = fit_grouped_kmeans(z, "room", Z, "id")

@@ -89,7 +89,8 @@ def stream_assign(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_stream_job(spark: SparkSession, all_lines: DataFrame, incoming: DataFrame, root: str,
                     decay: float = FILE_DECAY, learn: bool = False, preview_rows: int = 0,
-                    after_outputs: Callable[[int], None] | None = None) -> StreamingKMeans:
+                    after_outputs: Callable[[int], None] | None = None,
+                    version_every_batch: bool = False) -> StreamingKMeans:
     """Seed the model from the history lines (unless a state exists) and run the stream.
 
     ``incoming`` is a streaming DataFrame of ``(file, line_no, value)``
@@ -97,7 +98,7 @@ def line_stream_job(spark: SparkSession, all_lines: DataFrame, incoming: DataFra
     """
     job = StreamingKMeans(spark, root, decay, learn=learn, record_cols=("file", "line_no"),
                           parse=parse_lines, preview_rows=preview_rows,
-                          after_outputs=after_outputs)
+                          after_outputs=after_outputs, version_every_batch=version_every_batch)
     job.ensure_state(history_lines(all_lines))
     job.run(incoming)
     return job
@@ -214,7 +215,7 @@ def replay_table_as_stream(spark: SparkSession, folder: str, batch_rows: int = 1
     from clustrum.operators.prepare import OCCUPANCY_FEATURES
     from clustrum.operators.ranking import global_rank
 
-    rows = occupancy_rows(read_table(spark, folder, "room_readings")) \
+    rows = occupancy_rows(read_table(spark, folder, "room_readings"), ["date", "Occupancy"]) \
         .where(F.col("split").isin(*TEST_SPLITS))
     ranked = global_rank(rows, "id").withColumn(
         "batch_id", F.floor(F.col("rank") / batch_rows).cast("bigint"))

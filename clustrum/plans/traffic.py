@@ -10,7 +10,7 @@ the larger travel time: the congested group.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clustrum.functions.columns import canonical_text, utc_hour, utc_weekend
@@ -69,6 +69,7 @@ def traffic_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_centers(spark: SparkSession, folder: str) -> DataFrame:
     """The two raw-unit k-means centres of the traffic reports."""
     fit = RawFit(spark, folder)
+    fit.rows.unpersist()
     return fit.model.centers_frame(spark, FEATURES)
 
 
@@ -157,7 +158,7 @@ def load_traffic_readings(spark: SparkSession, folder: str, out_dir: str | None
         .when(status != "OK", F.concat(F.lit("status "), status)), missing)
     raw.withColumn("reason", reason).where(F.col("reason").isNotNull()) \
         .write.mode("overwrite").parquet(f"{out}/rejected")
-    clean = traffic_rows(raw).select(
+    clean = traffic_rows(raw, ["medianMeasuredTime"]).select(
         "reading_id", "report_id", "ts", "avgMeasuredTime", "avgSpeed",
         "medianMeasuredTime", "vehicleCount")
     clean.write.mode("overwrite").parquet(f"{out}/clean")
@@ -167,3 +168,37 @@ def load_traffic_readings(spark: SparkSession, folder: str, out_dir: str | None
                           "valid_reports bigint, kept bigint, resent_collapsed bigint") \
         .write.mode("overwrite").parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/clean")
+
+
+def traffic_jam_episodes(spark: SparkSession, folder: str, max_gap_minutes: int = 60) -> DataFrame:
+    """Jams per road segment: longest runs of congested reports with no long gap between them.
+
+    Reports are put in order within each day of a segment; what goes on past
+    midnight is carried over from a small table with one row per segment and
+    day, so no task holds all reports of a busy segment.
+    """
+    day = F.date_trunc("day", "ts")
+    reports_ = RawFit(spark, folder).scored().select(
+        "report_id", day.alias("day"), "ts", (F.col("cluster") == 1).alias("jam"),
+        F.col("avgMeasuredTime").cast("int").alias("time"), F.col("vehicleCount").cast("bigint").alias("count"))
+    in_day = Window.partitionBy("report_id", "day").orderBy("ts")
+    over_days = Window.partitionBy("report_id").orderBy("day")
+    ends = reports_.groupBy("report_id", "day").agg(F.max(F.struct("ts", "jam")).alias("end"))
+    ends = ends.select("report_id", "day", F.lag("end").over(over_days).alias("_carried"))
+    before = F.coalesce(F.lag(F.struct("ts", "jam")).over(in_day), F.col("_carried"))
+    gap = F.unix_micros("ts") - F.unix_micros("_before.ts")
+    goes_on = F.coalesce(F.col("_before.jam") & (gap <= max_gap_minutes * 60_000_000), F.lit(False))
+    marked = (reports_.join(ends, ["report_id", "day"]).withColumn("_before", before)
+              .withColumn("_start", F.when(F.col("jam") & ~goes_on, F.col("ts")))
+              .withColumn("_start", F.last("_start", ignorenulls=True).over(in_day)))
+    pieces = marked.where("jam").groupBy("report_id", "day", "_start").agg(
+        F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("reports"),
+        F.max("time").alias("max_time"), F.sum("count").alias("vehicles"))
+    # A piece without a start goes on from the last jam that began on an earlier day.
+    begun = pieces.groupBy("report_id", "day").agg(F.max("_start").alias("_begun"))
+    begun = begun.select("report_id", "day", F.last("_begun", ignorenulls=True).over(
+        over_days.rowsBetween(Window.unboundedPreceding, -1)).alias("_begun"))
+    return (pieces.join(begun, ["report_id", "day"])
+            .groupBy("report_id", F.coalesce("_start", "_begun").alias("start_ts"))
+            .agg(F.max("end_ts").alias("end_ts"), F.sum("reports").alias("reports"),
+                 F.max("max_time").alias("max_time"), F.sum("vehicles").alias("vehicles")))

@@ -70,8 +70,14 @@ def parse_lines(df: DataFrame) -> DataFrame:
 
 
 def parse_messages(df: DataFrame) -> DataFrame:
-    """Topic rows (``value`` bytes) with the parsed record columns."""
-    return parse_records(df.withColumn("_text", decode_utf8("value")), "_text").drop("_text")
+    """Topic rows (``value`` bytes) with the parsed record columns; broken UTF-8 makes no record."""
+    parsed = parse_records(df.withColumn("_text", decode_utf8("value")), "_text")
+    whole = F.is_valid_utf8("_text")
+    return parsed.withColumns({
+        "valid": F.col("valid") & whole,
+        "reason": F.when(whole, F.col("reason")).otherwise("encoding"),
+        "id": F.when(whole, F.col("id")),
+        "features": F.when(whole, F.col("features"))}).drop("_text")
 
 
 def first_records(parsed: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -260,9 +266,16 @@ def stream_line_files(spark: SparkSession, path: str, files_per_batch: int = 1)
 
 
 def stream_text_files(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Plain text files as a stream of lines with their file path (line numbers unknown)."""
-    df = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
-          .load(path))
-    return df.select(F.col("_metadata.file_path").alias("file"),
-                     F.lit(None).cast("int").alias("line_no"), "value")
-
+    """Plain text files as a stream of lines with their file path and 1-based line number.
+
+    Each file is read as one value, as only then its lines have numbers: a
+    gateway's batch file has to fit in a task's memory.
+    """
+    df = (spark.readStream.format("text").option("wholetext", True)
+          .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").load(path))
+    # The end of the last line starts no further line.
+    text = F.regexp_replace("value", r"(\r\n|\r|\n)\z", "")
+    return (df.where(F.length("value") > 0)
+            .select(F.col("_metadata.file_path").alias("file"),
+                    F.posexplode(F.split(text, r"\r\n|\r|\n")).alias("line_no", "value"))
+            .withColumn("line_no", F.col("line_no") + 1))

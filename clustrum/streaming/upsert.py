@@ -36,8 +36,7 @@ class TopicUpsert:
     def target_version(self, version: int) -> DataFrame | None:
         if version == 0:
             return None
-        return (self.spark.read.parquet(f"{self.root}/target")
-                .where(F.col("version") == version).drop("version"))
+        return self.spark.read.parquet(f"{self.root}/target/version={version}")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -51,9 +50,9 @@ class TopicUpsert:
             current = self.target_version(batch_id)
             merged = winners if current is None else latest_per_key(
                 current.unionByName(winners.select(*TARGET_COLUMNS)), weight="versions")
-            (merged.select(*TARGET_COLUMNS).withColumn("version", F.lit(batch_id + 1).cast("bigint"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("version").parquet(f"{self.root}/target"))
+            # A folder of its own holds a schema even when no message was usable yet.
+            merged.select(*TARGET_COLUMNS).write.mode("overwrite") \
+                .parquet(f"{self.root}/target/version={batch_id + 1}")
         finally:
             parsed.unpersist()
 
@@ -69,4 +68,4 @@ class TopicUpsert:
     def latest(self) -> DataFrame:
         t = self.spark.read.parquet(f"{self.root}/target")
         top = t.agg(F.max("version")).first()[0]
-        return t.where(F.col("version") == top).select(*TARGET_COLUMNS)
+        return t.where(F.col("version").eqNullSafe(top)).select(*TARGET_COLUMNS)

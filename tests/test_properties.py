@@ -91,10 +91,11 @@ def test_sample_scatter_points_are_members_with_exact_counts(spark, folder):
 def test_sampled_kmeans_close_to_full_fit(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     full = {(r["cluster"], r["position"]): r["value"] for r in occupancy.kmeans_fit(spark, folder).collect()}
-    sampled = occupancy.sampled_kmeans(spark, folder, fraction=0.2).collect()
-    for r in sampled:
-        assert abs(r["value"] - full[(r["cluster"], r["position"])]) < 0.1
-    assert sampled[0]["sample_rows"] > 0
+    for seed in (1, 2, 11):
+        sampled = occupancy.sampled_kmeans(spark, folder, fraction=0.01, seed=seed).collect()
+        for r in sampled:
+            assert abs(r["value"] - full[(r["cluster"], r["position"])]) < 0.05
+        assert sampled[0]["sample_rows"] > 0
 
 
 def test_gmm_fit_weights_and_covariances(spark, folder):
