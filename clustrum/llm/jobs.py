@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clustrum.llm.decontamination import find_leaks
+from clustrum.llm.fill_in_middle import fill_in_middle, restored_text
 from clustrum.llm.language_id import identify_languages, train_language_model
 from clustrum.llm.models import fold_of
 from clustrum.llm.neighbours import nearest_neighbours
@@ -94,3 +95,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, copied or reworded."""
     return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training; digests of the result and of its exact reversal."""
+    found = fill_in_middle(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored_text(), 256).alias("restored_sha256"))
