@@ -107,9 +107,15 @@ def lower(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and row numbers of all words; no word crosses a row's bounds."""
-    inside = WORD_BYTE[data]
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """Lower-case the letters A-Z only."""
+    return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+
+
+def word_spans(data: np.ndarray, bounds: np.ndarray,
+               word_byte: np.ndarray = WORD_BYTE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and row numbers of all words, runs of ``word_byte``; no word crosses a row's bounds."""
+    inside = word_byte[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]

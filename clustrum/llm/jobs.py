@@ -9,6 +9,7 @@ from clustrum.llm.decontamination import find_leaks
 from clustrum.llm.fill_in_middle import fill_in_middle, restored_text
 from clustrum.llm.language_id import identify_languages, train_language_model
 from clustrum.llm.models import fold_of
+from clustrum.llm.near_duplicates import group_near_duplicates
 from clustrum.llm.neighbours import nearest_neighbours
 from clustrum.llm.ngram_join import join_similar
 from clustrum.llm.packing import pack_documents
@@ -103,3 +104,8 @@ def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                         F.sha2("output", 256).alias("output_sha256"),
                         F.sha2(restored_text(), 256).alias("restored_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents that share 80 % of their word pairs, and keep the first of each group."""
+    return group_near_duplicates(_table(spark, folder, "documents"), threshold=0.8, n=2)
