@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clustrum.llm.decontamination import find_leaks
 from clustrum.llm.fill_in_middle import fill_in_middle, restored_text
 from clustrum.llm.language_id import identify_languages, train_language_model
+from clustrum.llm.lexical_search import rank_documents
 from clustrum.llm.models import fold_of
 from clustrum.llm.near_duplicates import group_near_duplicates
 from clustrum.llm.neighbours import nearest_neighbours
@@ -109,3 +110,8 @@ def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents that share 80 % of their word pairs, and keep the first of each group."""
     return group_near_duplicates(_table(spark, folder, "documents"), threshold=0.8, n=2)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by its words."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
