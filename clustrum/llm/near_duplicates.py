@@ -34,8 +34,8 @@ TREES = 4
 #: Shingles that lead from the root of a tree, and from each later level.
 BRANCHES = (2, 1, 1, 1)
 
-#: A node with more documents branches again.
-NODE = 1000
+#: A node with more documents branches again; its pairs are the most that one task compares.
+NODE = 10_000
 
 #: Documents, and shingles in all, of a candidate group that one task compares.
 TILE, TILE_SHINGLES = 1000, 1_000_000
