@@ -1,9 +1,11 @@
-"""Two ways to get a full-covariance Gaussian mixture, one way to score it.
+"""Three ways to get a full-covariance Gaussian mixture, one way to score it.
 
 * ``fit_labelled_mixture``: one component per known label, with its share
   of rows as weight and the mean and covariance (divisor n) of its rows;
   one grouped aggregation.
-* ``fit_mixture``: expectation-maximisation with ``pyspark.ml``'s
+* ``fit_mixture_from``: expectation-maximisation from given clusters to its
+  fixed point; each pass is one aggregation of weighted sums and products.
+* ``fit_mixture``: expectation-maximisation from a random start with ``pyspark.ml``'s
   ``GaussianMixture``; components are renumbered by the lexicographic order
   of their means.
 
@@ -98,6 +100,65 @@ def fit_mixture(df: DataFrame, features: Sequence[str], k: int = 2, seed: int =
     return params, model
 
 
+def varying_features(df: DataFrame, features: Sequence[str]) -> list[str]:
+    """The features that are not the same in all rows."""
+    row = df.agg(*[(F.min(f) < F.max(f)).alias(f) for f in features]).first()
+    return [f for f in features if row[f]]
+
+
+def _moments(df: DataFrame, features: Sequence[str], shares: Sequence, center: Sequence[float]) -> MixtureParams:
+    """Weights, means and covariances (divisor n) of rows that belong to each component by a share."""
+    d = len(features)
+    # Distances from a point among the rows keep the products small, so little is lost in their differences.
+    x = [F.col(f) - F.lit(float(c)) for f, c in zip(features, center)]
+    rows = df.select(*[s.alias(f"s{j}") for j, s in enumerate(shares)], *[v.alias(f"x{i}") for i, v in enumerate(x)])
+    pairs = [(a, b) for a in range(d) for b in range(a, d)]
+    sums = []
+    for j in range(len(shares)):
+        s = F.col(f"s{j}")
+        sums += [F.sum(s), *[F.sum(s * F.col(f"x{i}")) for i in range(d)],
+                 *[F.sum(s * F.col(f"x{a}") * F.col(f"x{b}")) for a, b in pairs]]
+    found = np.array(rows.agg(*[c.alias(str(i)) for i, c in enumerate(sums)]).first(), float).reshape(len(shares), -1)
+    total, weights, means, covariances = found[:, 0].sum(), [], [], []
+    for n, *rest in found:
+        mean = np.array(rest[:d]) / n
+        cov = np.zeros((d, d))
+        for (a, b), v in zip(pairs, rest[d:]):
+            cov[a, b] = cov[b, a] = v / n - mean[a] * mean[b]
+        weights.append(n / total)
+        means.append((mean + center).tolist())
+        covariances.append(cov.tolist())
+    return MixtureParams(list(features), weights, means, covariances)
+
+
+def fit_mixture_from(df: DataFrame, features: Sequence[str], cluster, k: int = 2, tol: float = 1e-10,
+                     max_iter: int = 1000) -> MixtureParams:
+    """The fixed point of expectation-maximisation that starts from the clusters 0 to k - 1 of ``cluster``.
+
+    Components are numbered in lexicographic order of their means.  ``df``
+    should be cached, as every pass reads it; features must vary, and every
+    cluster needs rows.
+    """
+    params = _moments(df, features, [F.when(cluster == j, 1.0).otherwise(0.0) for j in range(k)], [0.0] * len(features))
+    for _ in range(max_iter):
+        # Densities are compared by their logarithms, so a far row still belongs to its nearest component.
+        logs = [F.lit(math.log(params.weights[j])) + log_density(params, j) for j in range(k)]
+        rows = df.withColumns({f"_l{j}": v for j, v in enumerate(logs)})
+        most = F.greatest(*[F.col(f"_l{j}") for j in range(k)]) if k > 1 else F.col("_l0")
+        rows = rows.withColumns({f"_e{j}": F.exp(F.col(f"_l{j}") - most) for j in range(k)})
+        total = sum((F.col(f"_e{j}") for j in range(1, k)), F.col("_e0"))
+        center = np.array(params.weights) @ np.array(params.means)
+        new = _moments(rows, features, [F.col(f"_e{j}") / total for j in range(k)], center.tolist())
+        moved = max(np.abs(np.array(a) - np.array(b)).max() for a, b in (
+            (new.weights, params.weights), (new.means, params.means), (new.covariances, params.covariances)))
+        params = new
+        if moved <= tol:
+            order = sorted(range(k), key=lambda j: params.means[j])
+            return MixtureParams(params.features, *([v[j] for j in order] for v in (
+                params.weights, params.means, params.covariances)))
+    raise RuntimeError(f"the mixture did not settle in {max_iter} passes")
+
+
 def log_density(params: MixtureParams, j: int, features: Sequence[str] | None = None):
     feats = features or params.features
     d = len(feats)

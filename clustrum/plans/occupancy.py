@@ -22,15 +22,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clustrum.functions.columns import utc_day
+from clustrum.functions.columns import SECONDS_PER_DAY, utc_day, zscore_lit
 from clustrum.operators import report
 from clustrum.operators.bisecting import fit_bisecting
-from clustrum.operators.gmm import fit_labelled_mixture, fit_mixture, posteriors
+from clustrum.operators.gmm import fit_labelled_mixture, fit_mixture, fit_mixture_from, posteriors, varying_features
+from clustrum.operators.grouped_kmeans import fit_grouped_kmeans
 from clustrum.operators.kmeans import (
     CentroidModel, cluster_sizes, cluster_sums, cost, fit_kmeans, fit_kmeans_mllib)
 from clustrum.operators.pca import fit_pca, project
 from clustrum.operators.prepare import (
-    OCCUPANCY_FEATURES, assemble, feature_stats, global_stats, invalid_rows)
+    OCCUPANCY_FEATURES, assemble, feature_stats, global_stats, invalid_rows, standardize_by)
 from clustrum.plans.common import (
     TEST_SPLITS, TRAIN, Z, occupancy_rows, occupancy_scaled, scale_occupancy)
 from clustrum.session import new_work_dir
@@ -88,6 +89,15 @@ class Fitted:
             return self.tree.assign(self.scaled)
         return self.model.assign(self.scaled, distance_col="distance" if distance else None)
 
+    def mixture(self):
+        """A Gaussian per cluster, refined on the training rows without labels."""
+        train = _train(self.scaled).select(*Z).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            features = varying_features(train, Z)
+            return fit_mixture_from(train, features, self.model.cluster_expr(), self.model.k)
+        finally:
+            train.unpersist()
+
     def centers(self) -> DataFrame:
         return self.model.centers_frame(self.spark, FEATURES)
 
@@ -216,18 +226,23 @@ def gmm_uncertain_rows(spark: SparkSession, folder: str, threshold: float = 0.9)
             .select("id", "split", "p0", "p1", "cluster"))
 
 
+def gmm_em_assign(spark: SparkSession, folder: str) -> DataFrame:
+    """Posterior probabilities of test readings under the mixture that is fitted without labels."""
+    with Fitted(spark, folder) as fit:
+        scored = posteriors(_tests(fit.scaled), fit.mixture())
+        return scored.select("id", "split", "p0", "p1", "cluster").checkpoint()
+
+
 def occupancy_gmm(spark: SparkSession, folder: str) -> DataFrame:
-    """EM mixture on scaled training readings: training sizes and the pooled test mismatch rate."""
-    rows = occupancy_rows(readings(spark, folder), ["Occupancy"]).persist(StorageLevel.MEMORY_AND_DISK)
-    scaled = scale_occupancy(rows)
-    params, _ = fit_mixture(_train(scaled).select(*Z), Z, k=2, seed=2, max_iter=20)
-    scored = posteriors(scaled, params)
-    sizes = cluster_sizes(_train(scored), CentroidModel(Z, params.means), "cluster")
-    out = _evaluation(_tests(scored))
-    return out.withColumns({"train_size0": F.lit(sizes[0]).cast("bigint"),
-                            "train_size1": F.lit(sizes[1]).cast("bigint"),
-                            "weight0": F.lit(float(params.weights[0])),
-                            "weight1": F.lit(float(params.weights[1]))})
+    """The occupancy evaluation with a mixture: training sizes and the test splits' mismatch rates."""
+    with Fitted(spark, folder, extra=["Occupancy"]) as fit:
+        params = fit.mixture()
+        scored = posteriors(fit.scaled, params)
+        sizes = cluster_sizes(_train(scored), CentroidModel(Z, params.means), "cluster")
+        out = _evaluation(_tests(scored)).withColumns({
+            "train_size0": F.lit(sizes[0]).cast("bigint"), "train_size1": F.lit(sizes[1]).cast("bigint"),
+            "weight0": F.lit(float(params.weights[0])), "weight1": F.lit(float(params.weights[1]))})
+        return out.checkpoint()
 
 
 # -- evaluation --------------------------------------------------------------
@@ -704,3 +719,63 @@ def per_room_kmeans(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("cluster") == 0).alias("size0"),
         F.count_if(F.col("cluster") == 1).alias("size1"),
         F.sum("sq").alias("cost"))
+
+
+# -- ageing of models ---------------------------------------------------------
+
+def age_models(rows: DataFrame, period: str, label: str, features: Sequence[str] = FEATURES,
+               key: str = "id") -> DataFrame:
+    """Fit two centres on the rows of every period and try them on the rows of all later ones.
+
+    Each period is z-scored with its own means and deviations, later rows with
+    those of the period that the centres come from.  A row's clusters under all
+    earlier models are found together, and rows with the same clusters and
+    label are counted before they are dealt to the models, so the work does not
+    grow with the number of pairs.  Returns ``fit_<period>, scored_<period>,
+    mismatches, total, mismatch_rate``; rows without a label count as right.
+    """
+    z = [f"z_{f}" for f in features]
+    rows = rows.select(period, label, key, *features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = feature_stats(rows, features, period)
+        scaled = standardize_by(rows, features, period, stats=stats)
+        centers = fit_grouped_kmeans(scaled, period, z, key)
+
+        def values(template: str, names):
+            return F.array(*[F.col(template.format(n)) for n in names])
+
+        at = range(len(features))
+        models = stats.join(centers, period, "left").select(F.struct(
+            F.col(period).alias("period"), values("mean_{}", features).alias("mean"), values("std_{}", features).alias("std"),
+            values("a{}", at).alias("a"), values("b{}", at).alias("b")).alias("m"))
+        found = [r["m"] for r in models.collect()]  # one row per period
+        if not found:
+            return rows.sparkSession.createDataFrame(
+                [], f"fit_{period} int, scored_{period} int, mismatches bigint, total bigint, mismatch_rate double")
+
+        def second(m):
+            """1 where a row is nearer to the model's second centre; a period of equal rows has one centre."""
+            near = {c: None for c in "ab"}
+            for c in near:
+                for i, f in enumerate(features):
+                    d = (zscore_lit(f, m["mean"][i], m["std"][i]) - F.lit(m[c][i])) ** 2
+                    near[c] = d if near[c] is None else near[c] + d
+            return F.when(near["b"] < near["a"], 1).otherwise(0)
+
+        earlier = F.array(*[F.struct(F.lit(m["period"]).alias("fit"), (
+            second(m) if m["a"][0] is not None else F.lit(0)).alias("cluster")) for m in found])
+        counted = (rows.select(period, label, earlier.alias("models")).groupBy(period, label, "models")
+                   .agg(F.count(F.lit(1)).alias("n")).withColumn("m", F.explode("models")).where(F.col("m.fit") < F.col(period)))
+        wrong = F.when(F.col(label) != F.col("m.cluster"), F.col("n")).otherwise(0)
+        return (counted.groupBy(F.col("m.fit").alias(f"fit_{period}"), F.col(period).alias(f"scored_{period}"))
+                .agg(F.sum(wrong).alias("mismatches"), F.sum("n").alias("total"))
+                .withColumn("mismatch_rate", F.col("mismatches") / F.col("total")).checkpoint())
+    finally:
+        rows.unpersist()
+
+
+def occupancy_model_aging(spark: SparkSession, folder: str, start: str = "2026-03-02T00:00:00Z") -> DataFrame:
+    """How often a model that was fitted on one week disagrees with the occupancy of each later week."""
+    week = F.floor((F.unix_micros("date") - F.unix_micros(F.lit(start).cast("timestamp"))) / (7 * SECONDS_PER_DAY * 10 ** 6))
+    rows = occupancy_rows(readings(spark, folder), ["date", "Occupancy"])
+    return age_models(rows.withColumn("week", F.greatest(week, F.lit(0)).cast("int")), "week", "Occupancy")

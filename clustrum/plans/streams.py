@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from clustrum.operators.report import top_n_per_group
 from clustrum.plans.common import TEST_SPLITS, TRAIN, Z, occupancy_rows
 from clustrum.session import new_work_dir, spread
+from clustrum.sources.batch_files import hold, release
 from clustrum.sources.tables import ROOM_READINGS_SCHEMA, read_table, table_path
 from clustrum.streaming.kmeans import (
     StreamingKMeans, assign_nearest, first_records, parse_lines, parse_messages, update_with,
@@ -85,6 +86,24 @@ def stream_assign(spark: SparkSession, folder: str) -> DataFrame:
     return assign_nearest(parsed, state).select("file", "line_no", "id", "cluster")
 
 
+def score_text_files(spark: SparkSession, files: str, decay: float = FILE_DECAY) -> DataFrame:
+    """Score the text files of gateways below ``files``, and tell what became of each incoming line.
+
+    Files under ``history/`` give the centres, those under ``incoming/`` are
+    scored, one per micro-batch.
+    """
+    from clustrum.streaming.kmeans import number_lines, with_split
+    from clustrum.streaming.text_files import TextFileScoring
+
+    history = with_split(spark.read.option("lineSep", "\n").text(f"{files}/*{HISTORY}*"))
+    records = first_records(parse_lines(number_lines(history)), ("file", "line_no")).persist(StorageLevel.MEMORY_AND_DISK)
+    model, _ = update_with(records, warm_start(records), decay)
+    records.unpersist()
+    scoring = TextFileScoring(spark, files, new_work_dir(spark, "score_text_files"), model)
+    scoring.run(f"*{INCOMING}*")
+    return scoring.outcomes()
+
+
 # -- streams ----------------------------------------------------------------
 
 def line_stream_job(spark: SparkSession, all_lines: DataFrame, incoming: DataFrame, root: str,
@@ -119,6 +138,22 @@ def topic_stream_job(spark: SparkSession, all_lines: DataFrame, messages: DataFr
     return job
 
 
+def topic_learning_job(spark: SparkSession, all_lines: DataFrame, messages: DataFrame, root: str,
+                       decay: float = TOPIC_DECAY, offsets_per_batch: int = 1000) -> DataFrame:
+    """Score topic messages while learning from them: ``id, batch_id, cluster, distance`` per key.
+
+    A micro-batch of ``messages`` has to hold the same range of
+    ``offsets_per_batch`` offsets of every partition; ``batch_id`` numbers
+    these ranges.  Each is scored with the centres as they were before it,
+    which stay on record as one model version per micro-batch.
+    """
+    place = ("batch", "partition", "offset")
+    job = StreamingKMeans(spark, root, decay, learn=True, record_cols=place, parse=parse_messages, first_by=place)
+    job.ensure_state(history_lines(all_lines))
+    job.run(messages.withColumn("batch", F.floor(F.col("offset") / offsets_per_batch)))
+    return job.output().select("id", F.col("batch").alias("batch_id"), "cluster", "distance")
+
+
 def scored_keys(job: StreamingKMeans) -> DataFrame:
     """One row per distinct valid key, as first scored: batch_id, id, cluster, file."""
     return job.output().select("batch_id", "id", "cluster", "file")
@@ -206,9 +241,8 @@ def replay_table_as_stream(spark: SparkSession, folder: str, batch_rows: int = 1
     """Cut valid test readings, ordered by id, into batches of ``batch_rows`` for replay.
 
     Ranks are exact and computed without a single-partition window.  Each
-    batch is written as one text file in the record layout, and the files
-    get increasing modification times in batch order, which is the order
-    a file-stream source reads them in.
+    batch is written as one text file in the record layout, for a file stream
+    to take in order.
     """
     from clustrum.functions.columns import utc_datetime_text
     from clustrum.functions.records import render_record
@@ -222,30 +256,11 @@ def replay_table_as_stream(spark: SparkSession, folder: str, batch_rows: int = 1
     out = out_dir or new_work_dir(spark, "replay_table_as_stream")
     lines = ranked.select("batch_id", "id", render_record(
         "id", utc_datetime_text("date"), OCCUPANCY_FEATURES, "Occupancy").alias("value"))
-    (lines.repartition("batch_id").sortWithinPartitions("batch_id", "id")
-     .select("batch_id", "value").write.partitionBy("batch_id").text(f"{out}/batches"))
-    order_files_by_batch(spark, f"{out}/batches")
+    hold(lines, "batch_id", f"{out}/held", order="id", text="value")
+    release(spark, f"{out}/held", f"{out}/batches")
     return ranked.select("id", "split", "batch_id")
 
 
-def order_files_by_batch(spark: SparkSession, folder: str) -> None:
-    """Give the files under ``folder/batch_id=N`` modification times increasing with N."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(conf)
-    dirs = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch_id="):
-            dirs.append((int(name.split("=", 1)[1]), st.getPath()))
-    base = int(spark.sparkContext.startTime)
-    for i, (_, path) in enumerate(sorted(dirs, key=lambda d: d[0])):
-        for st in fs.listStatus(path):
-            if st.isFile() and not st.getPath().getName().startswith(("_", ".")):
-                fs.setTimes(st.getPath(), base + 1000 * i, -1)
-
-
 def stream_record_files(spark: SparkSession, path: str, root: str) -> DataFrame:
     """Replay text files of records as a stream, one file per micro-batch.
 

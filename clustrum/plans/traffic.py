@@ -202,3 +202,27 @@ def traffic_jam_episodes(spark: SparkSession, folder: str, max_gap_minutes: int
             .groupBy("report_id", F.coalesce("_start", "_begun").alias("start_ts"))
             .agg(F.max("end_ts").alias("end_ts"), F.sum("reports").alias("reports"),
                  F.max("max_time").alias("max_time"), F.sum("vehicles").alias("vehicles")))
+
+
+def score_report_stream(spark: SparkSession, history: DataFrame, reports: DataFrame, root: str) -> DataFrame:
+    """Score streamed reports against two centres of the raw measures of ``history``; nothing is learned.
+
+    ``reports`` is a streaming DataFrame.  Copies of a report count once, as
+    the one with the lowest ``reading_id``: the stream's state keeps that copy
+    per segment and time for good, so neither the bounds of micro-batches nor
+    the delay of a copy change the result.  Returns ``reading_id, report_id,
+    ts, cluster``.
+    """
+    model = fit_kmeans(traffic_features_double(traffic_rows(history)), TRAFFIC_FEATURES, key="reading_id")
+    key = ["report_id", "ts"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/scored/batch_id={int(batch_id)}")
+
+    scored = model.assign(traffic_rows(reports)).select("reading_id", *key, "cluster")
+    query = (scored.writeStream.outputMode("update").foreachBatch(write).trigger(availableNow=True)
+             .option("checkpointLocation", f"{root}/checkpoint").start())
+    query.awaitTermination()
+    # A report is written again whenever a copy arrives.
+    kept = spark.read.parquet(f"{root}/scored").groupBy(*key).agg(F.min(F.struct("reading_id", "cluster")).alias("r"))
+    return kept.select("r.reading_id", *key, "r.cluster")

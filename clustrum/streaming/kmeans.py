@@ -41,7 +41,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clustrum.functions.columns import nearest_center
@@ -58,10 +58,10 @@ def feature_columns(d: int, features: str = "features"):
 
 
 def assign_nearest(df: DataFrame, state: StreamState, features: str = "features",
-                   cluster: str = "cluster") -> DataFrame:
+                   cluster: str = "cluster", distance: str | None = None) -> DataFrame:
     """Nearest centre of ``state`` by raw Euclidean distance (ties to the lower id)."""
-    c, _ = nearest_center(feature_columns(len(state.centers[0]), features), state.centers)
-    return df.withColumn(cluster, c)
+    c, sq = nearest_center(feature_columns(len(state.centers[0]), features), state.centers)
+    return df.withColumns({cluster: c} | ({distance: F.sqrt(sq)} if distance else {}))
 
 
 def parse_lines(df: DataFrame) -> DataFrame:
@@ -115,7 +115,8 @@ class StreamingKMeans:
                  parse: Callable[[DataFrame], DataFrame] = parse_lines,
                  preview_rows: int = 0,
                  after_outputs: Callable[[int], None] | None = None,
-                 version_every_batch: bool = False):
+                 version_every_batch: bool = False,
+                 first_by: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.decay = decay
@@ -125,6 +126,7 @@ class StreamingKMeans:
         self.preview_rows = preview_rows
         self.after_outputs = after_outputs
         self.version_every_batch = version_every_batch
+        self.first_by = list(first_by)
         self._cached: tuple[int, StreamState] | None = None
 
     def path(self, name: str) -> str:
@@ -155,12 +157,21 @@ class StreamingKMeans:
         """Parse and drop keys already seen (checkpointed de-duplication).
 
         Unusable records are keyed by their own position so they are never
-        dropped and still reach the quarantine.
+        dropped and still reach the quarantine.  Any copy of a key's first
+        micro-batch may stay; with ``first_by``, whose first column numbers the
+        micro-batches, the state keeps each key's first record in that order.
         """
         parsed = self.parse(stream)
         own = F.concat_ws(":", F.lit("x"), *[F.col(c).cast("string") for c in self.record_cols])
         key = F.when(F.col("valid"), F.concat(F.lit("k:"), F.col("id").cast("string"))).otherwise(own)
-        return parsed.withColumn("_record_key", key).dropDuplicates(["_record_key"])
+        keyed = parsed.withColumn("_record_key", key)
+        if not self.first_by:
+            return keyed.dropDuplicates(["_record_key"])
+        record = F.struct(*self.first_by, "id", "features", "valid", "reason",
+                          F.when(~F.col("valid"), F.col("value")).alias("value"))
+        batch = self.first_by[0]
+        first = keyed.groupBy("_record_key").agg(F.min(record).alias("r"), F.max(batch).alias("_latest"))
+        return first.where(F.col("r")[batch] == F.col("_latest")).select("_record_key", "r.*")
 
     def _write_partition(self, df: DataFrame, name: str, batch_id: int) -> None:
         """Replace the folder of one batch: ``<root>/<name>/batch_id=<n>``.
@@ -189,10 +200,10 @@ class StreamingKMeans:
             bid = F.lit(int(batch_id)).cast("bigint")
             scored = assign_nearest(rows.where("valid"), state)
             version = batch_id if self.learn else 0
-            records = assign_nearest(rows, state).select(
+            records = assign_nearest(rows, state, distance="distance").select(
                 bid.alias("batch_id"), F.lit(version).cast("bigint").alias("model_version"),
                 *self.record_cols, "id",
-                F.when(F.col("valid"), F.col("cluster")).alias("cluster"), "features",
+                F.when(F.col("valid"), F.col("cluster")).alias("cluster"), "distance", "features",
                 "reason", F.when(~F.col("valid"), F.col("value").cast("string")).alias("value"))
             self._write_partition(records, "records", batch_id)
             if self.preview_rows:
@@ -211,7 +222,7 @@ class StreamingKMeans:
 
     def start(self, stream: DataFrame, trigger: dict | None = None):
         """Start the query; by default it processes what is available and stops."""
-        writer = (self.prepare(stream).writeStream.foreachBatch(self.process_batch)
+        writer = (self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.process_batch)
                   .option("checkpointLocation", self.path("checkpoint")))
         writer = writer.trigger(**(trigger or {"availableNow": True}))
         return writer.start()
@@ -231,9 +242,9 @@ class StreamingKMeans:
         return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
     def output(self) -> DataFrame:
-        """Scored records: batch_id, record position, id, cluster, features."""
+        """Scored records: batch_id, record position, id, cluster, distance, features."""
         return (self._read_batches("records").where(F.col("reason").isNull())
-                .select("batch_id", *self.record_cols, "id", "cluster", "features"))
+                .select("batch_id", *self.record_cols, "id", "cluster", "distance", "features"))
 
     def quarantine(self) -> DataFrame:
         """Unusable records: batch_id, record position, reason, the raw value."""
@@ -266,16 +277,33 @@ def stream_line_files(spark: SparkSession, path: str, files_per_batch: int = 1)
 
 
 def stream_text_files(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Plain text files as a stream of lines with their file path and 1-based line number.
+    """Plain text files as a stream of lines with their file, oldest file first.
 
-    Each file is read as one value, as only then its lines have numbers: a
-    gateway's batch file has to fit in a task's memory.
+    Only a line feed ends a line.  Files are split over tasks like any text;
+    :func:`number_lines` tells each line's place in its file, per micro-batch.
     """
-    df = (spark.readStream.format("text").option("wholetext", True)
-          .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").load(path))
-    # The end of the last line starts no further line.
-    text = F.regexp_replace("value", r"(\r\n|\r|\n)\z", "")
-    return (df.where(F.length("value") > 0)
-            .select(F.col("_metadata.file_path").alias("file"),
-                    F.posexplode(F.split(text, r"\r\n|\r|\n")).alias("line_no", "value"))
-            .withColumn("line_no", F.col("line_no") + 1))
+    lines = (spark.readStream.format("text").option("lineSep", "\n")
+             .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").load(path))
+    return with_split(lines)
+
+
+def with_split(lines: DataFrame) -> DataFrame:
+    """Text lines with their file and the start of the file split that they were read from."""
+    return lines.select("value", F.col("_metadata.file_path").alias("file"),
+                        F.col("_metadata.file_block_start").alias("split_start"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1, to the rows of :func:`with_split` as they were read.
+
+    A task reads a split's lines in order, so the lines of all earlier splits
+    and a line's place in its own make its number.  Only one row per split is
+    brought together for that, never the lines of a file.
+    """
+    read = lines.withColumn("_place", F.monotonically_increasing_id())
+    split = ["file", "split_start"]
+    counts = read.groupBy(*split).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = Window.partitionBy("file").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*split, "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
+    number = (F.col("_before") + F.col("_place") - F.col("_first") + 1).cast("int")
+    return read.join(starts, split).withColumn("line_no", number).select("file", "line_no", "value")
