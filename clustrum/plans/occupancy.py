@@ -779,3 +779,22 @@ def occupancy_model_aging(spark: SparkSession, folder: str, start: str = "2026-0
     week = F.floor((F.unix_micros("date") - F.unix_micros(F.lit(start).cast("timestamp"))) / (7 * SECONDS_PER_DAY * 10 ** 6))
     rows = occupancy_rows(readings(spark, folder), ["date", "Occupancy"])
     return age_models(rows.withColumn("week", F.greatest(week, F.lit(0)).cast("int")), "week", "Occupancy")
+
+
+# -- typical states -------------------------------------------------------------
+
+def room_climate_states(spark: SparkSession, folder: str, k: int = 200) -> DataFrame:
+    """``k`` typical climates of the training readings, with how many readings each has and how many were occupied."""
+    from clustrum.operators.many_kmeans import center_sums, fit_many
+
+    scaled = occupancy_scaled(readings(spark, folder), extra=["Occupancy"])
+    train = _train(scaled).select("id", *Z, F.col("Occupancy").isNotNull().cast("int").alias("labeled"),
+                                  (F.coalesce("Occupancy", F.lit(0)) == 1).cast("int").alias("occupied"))
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    centers = fit_many(train, Z, "id", k)
+    sums = center_sums(train, Z, centers, ["labeled", "occupied"]) if len(centers) else {}
+    train.unpersist()
+    rows = [(n, centers[j].tolist(), int(s[0]), int(s[-2]), int(s[-1]), float(s[1]))
+            for n, (j, s) in enumerate(sorted(sums.items()))]
+    return spark.createDataFrame(
+        rows, "state int, center array<double>, readings bigint, labeled bigint, occupied bigint, cost double")

@@ -1,11 +1,9 @@
 """Keyed upsert of topic records: a later message replaces an earlier one.
 
 Each micro-batch is reduced to one winner per key (greatest timestamp,
-ties to the greater (partition, offset)), then merged with the current
-target table by a grouped aggregation over ``target UNION winners``.  The
-target is versioned: batch v reads version v and writes version v + 1 by
-overwriting only that partition, so a replayed batch cannot count a
-message twice.  Offsets live in the stream checkpoint.
+ties to the greater (partition, offset)), then merged into a keyed table,
+which rewrites only the buckets with changed keys and takes a replayed batch
+once.  Offsets live in the stream checkpoint.
 """
 
 from __future__ import annotations
@@ -14,9 +12,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clustrum.streaming.keyed_table import KeyedTable
 from clustrum.streaming.kmeans import parse_messages
 
-TARGET_COLUMNS = ["id", "features", "partition", "offset", "timestamp", "versions"]
+TARGET_SCHEMA = ("id bigint, features array<double>, partition int, offset bigint, timestamp timestamp, "
+                 "versions bigint")
 
 
 def latest_per_key(valid: DataFrame, weight: str | None = None) -> DataFrame:
@@ -32,11 +32,7 @@ class TopicUpsert:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def target_version(self, version: int) -> DataFrame | None:
-        if version == 0:
-            return None
-        return self.spark.read.parquet(f"{self.root}/target/version={version}")
+        self.target = KeyedTable(spark, f"{self.root}/target", TARGET_SCHEMA, "id")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -46,13 +42,8 @@ class TopicUpsert:
                      "reason", "value")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(f"{self.root}/quarantine"))
-            winners = latest_per_key(parsed.where("valid"))
-            current = self.target_version(batch_id)
-            merged = winners if current is None else latest_per_key(
-                current.unionByName(winners.select(*TARGET_COLUMNS)), weight="versions")
-            # A folder of its own holds a schema even when no message was usable yet.
-            merged.select(*TARGET_COLUMNS).write.mode("overwrite") \
-                .parquet(f"{self.root}/target/version={batch_id + 1}")
+            self.target.merge(latest_per_key(parsed.where("valid")), batch_id,
+                              lambda rows: latest_per_key(rows, weight="versions"))
         finally:
             parsed.unpersist()
 
@@ -66,6 +57,4 @@ class TopicUpsert:
         return self.latest()
 
     def latest(self) -> DataFrame:
-        t = self.spark.read.parquet(f"{self.root}/target")
-        top = t.agg(F.max("version")).first()[0]
-        return t.where(F.col("version").eqNullSafe(top)).select(*TARGET_COLUMNS)
+        return self.target.read()

@@ -251,3 +251,63 @@ def test_traffic_stream_does_not_depend_on_its_batches(spark, folder, batches):
     history, later = once(table.where(~live).toPandas()), once(table.where(live).union(late).toPandas())
     centers = two_centers(history[measures].to_numpy(float))
     assert found == dict(zip(later.reading_id, nearest(later[measures].to_numpy(float), centers).tolist()))
+
+
+# -- tables and centres ----------------------------------------------------------
+
+def test_keyed_table_rewrites_only_touched_buckets(spark):
+    import os
+
+    from clustrum.streaming.keyed_table import KeyedTable
+
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    def folders():
+        return {f"{b}/{f}" for b in os.listdir(root) for f in os.listdir(f"{root}/{b}") if f.startswith("bucket")}
+
+    root = new_work_dir(spark, "keyed")
+    table = KeyedTable(spark, root, "id long, n long", "id", buckets=8)
+    assert table.read().count() == 0
+    table.merge(spark.range(100).withColumn("n", F.lit(1).cast("long")), 0, add_up)
+    first = folders()
+    one = spark.createDataFrame([(7, 5), (7000, 1)], "id long, n long")
+    for _ in range(2):  # a repeated micro-batch changes nothing twice
+        table.merge(add_up(one), 1, add_up)
+    assert 1 <= len(folders() - first) <= 2
+    table.merge(one.limit(0), 2, add_up)
+    assert len(first - folders()) == len({f for f in folders() - first if f.split("/")[1] in {x.split("/")[1] for x in first}})
+    assert {r.id: r.n for r in table.read().collect()} == {i: 1 for i in range(100)} | {7: 6, 7000: 1}
+    assert KeyedTable(spark, root, "id long, n long", "id", buckets=8).read().count() == 101
+
+
+def test_climate_states(spark, folder):
+    rows = valid(folder)
+    rows = rows[rows.split == "train"].sort_values(["Temperature", "id"])
+    x, k = z(rows), 60
+    spaced = x[[j * (len(x) - 1) // (k - 1) for j in range(k)]]
+
+    def nearest_of(c):
+        sq = ((x[:, None] - c) ** 2).sum(2)
+        return sq.argmin(1), sq.min(1)
+
+    for _ in range(300):
+        j, _ = nearest_of(spaced)
+        spaced = np.stack([x[j == i].mean(0) if (j == i).any() else spaced[i] for i in range(k)])
+    found = occupancy.room_climate_states(spark, folder, k).orderBy("state").collect()
+    centers = [r.center for r in found]
+    j, sq = nearest_of(np.array(centers))
+    assert len(found) == k and centers == sorted(centers)
+    assert [r.readings for r in found] == np.bincount(j, minlength=k).tolist() and min(r.readings for r in found) > 0
+    assert [r.occupied for r in found] == np.bincount(j, rows.Occupancy.fillna(0) == 1, k).tolist()
+    assert [r.labeled for r in found] == np.bincount(j, rows.Occupancy.notna(), k).tolist()
+    assert np.allclose([r.cost for r in found], np.bincount(j, sq, k))
+    assert sq.sum() <= nearest_of(spaced)[1].sum()
+
+
+def test_fewer_distinct_rows_than_centers(spark):
+    from clustrum.operators.many_kmeans import fit_many
+    df = spark.createDataFrame([(1, 2.0, 0.0), (2, 1.0, 5.0), (3, 1.0, 5.0)], "id long, a double, b double")
+    assert fit_many(df, ["a", "b"], "id", 3).tolist() == [[1.0, 5.0], [2.0, 0.0]]
+    assert len(fit_many(df.limit(0), ["a", "b"], "id", 3)) == 0
+    assert fit_many(df, ["a", "b"], "id", 2).tolist() == [[1.0, 5.0], [2.0, 0.0]]
