@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clustrum.llm.arrays import text_blocks
+from clustrum.llm.arrays import release_memory, text_blocks
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -16,7 +16,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterato
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def key_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -40,7 +40,7 @@ def key_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[p
             held.append(batch.slice(low, high - low))
     if held:
         yield pa.Table.from_batches(held)
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def pack_texts(documents: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,8 +113,8 @@ def _parcels(ranges: int, docs, hashes, places, around, found_docs, found, short
     parts = [order[cuts[i]:cuts[i + 1]] for i in full]
     passed = (mix(found_docs.astype(np.uint64)) % np.uint64(ranges)).astype(np.int64)
 
-    def column(values, kind) -> pa.Array:
-        return pa.array([*([values[p].tobytes() for p in parts] if values is not None else [None] * len(parts)),
+    def column(values, kind, pack=bytes) -> pa.Array:
+        return pa.array([*([pack(values[p].tobytes()) for p in parts] if values is not None else [None] * len(parts)),
                          *[None] * len(found)], kind)
 
     return pa.RecordBatch.from_arrays(
@@ -121,19 +122,41 @@ def _parcels(ranges: int, docs, hashes, places, around, found_docs, found, short
          pa.array([*[None] * len(parts), *found_docs.tolist()], pa.int64()),
          pa.array([*[None] * len(parts), *found], pa.binary()),
          column(docs, pa.binary()), column(hashes.astype(np.uint32) if short else hashes, pa.binary()), column(places, pa.binary()),
-         column(around, pa.binary())], names=[c.split()[0] for c in _PARCEL.split(", ")])
+         column(around, pa.binary(), zstandard.ZstdCompressor(level=3).compress)], names=[c.split()[0] for c in _PARCEL.split(", ")])
 
 
 def _joined(parcels: pa.Table, name: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(p for p in parcels[name].to_pylist() if p is not None), kind)
 
 
-def _findings(parcels: pa.Table, docs: np.ndarray, values: list[bytes]) -> pa.RecordBatch:
-    """Findings of a range together with those that were only passed on."""
+#: Findings for one range of documents, as packed arrays.
+_FOUND = "range int, docs binary, found binary"
+
+
+def _findings(parcels: pa.Table, ranges: int, docs: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """Findings of a range together with those that were only passed on, packed by range of their document."""
     passed = parcels.filter(parcels["doc_id"].is_valid())
+    found = [np.frombuffer(f, np.int32).reshape(-1, values.shape[1]) for f in passed["found"].to_pylist()]
+    docs = np.r_[np.repeat(passed["doc_id"].to_numpy(), [len(f) for f in found]), docs]
+    values = np.concatenate([*found, values])
+    target = (mix(docs.astype(np.uint64)) % np.uint64(ranges)).astype(np.int64)
+    order = np.lexsort((docs, target))
+    full, begin = np.unique(target[order], return_index=True)
+    parts = np.split(order, begin[1:]) if len(full) else []
     return pa.RecordBatch.from_arrays(
-        [pa.array([*passed["doc_id"].to_pylist(), *docs.tolist()], pa.int64()),
-         pa.array([*passed["found"].to_pylist(), *values], pa.binary())], names=["doc_id", "found"])
+        [pa.array(full.astype(np.int32)), *(pa.array([v[p].tobytes() for p in parts], pa.binary()) for v in (docs, values))],
+        names=["range", "docs", "found"])
+
+
+def _of_documents(width: int):
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per document with all its findings, ``width`` numbers each."""
+        for parcels in key_groups(batches, ["range"]):
+            docs, found = _joined(parcels, "docs", np.int64), _joined(parcels, "found", np.int32).reshape(-1, width)
+            docs, found = _by_document(docs, found)
+            yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(found, pa.binary())], names=["doc_id", "found"])
+
+    return gather
 
 
 def _first_round(length: int, ranges: int):
@@ -160,14 +183,12 @@ def _first_round(length: int, ranges: int):
             shared[order[1:]] |= same
             shared[order[:-1]] |= same
             shared &= place >= 0
-            yield _findings(parcels, *_by_document(doc[shared], place[shared]))
+            yield _findings(parcels, ranges, doc[shared], place[shared][:, None])
 
     return send, rank
 
 
 def _second_round(length: int, ranges: int):
-    import zstandard
-
     width = length // 2
     side = length - width  # bytes before an anchor that its windows can reach
     reach = side + length
@@ -180,7 +201,7 @@ def _second_round(length: int, ranges: int):
                                                names=["doc_id", "found", "text"])
             for rows, data, bounds in text_blocks([whole], "text"):
                 at, code, row, first, last = find_anchors(data, bounds, length)
-                place = [np.frombuffer(b"".join(f), np.int32) for f in rows.column("found").to_pylist()]
+                place = [np.frombuffer(f, np.int32) for f in rows.column("found").to_pylist()]
                 shared = np.concatenate([p + b for p, b in zip(place, bounds)]) if place else np.empty(0, int)
                 # An anchor may stand in its document again: all places with its hash take part.
                 of = row * 0 + mix(code + row.astype(np.uint64))
@@ -204,11 +225,13 @@ def _second_round(length: int, ranges: int):
                                *_by_document(doc[again], spans[again]))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for parcels in key_groups(batches, ["range"]):
             doc, code = _joined(parcels, "docs", np.int64), _joined(parcels, "hashes", np.uint64)
             places = _joined(parcels, "places", _PLACE)
             at, first, last = (places[name].astype(np.int32) for name in ("at", "first", "last"))
-            around = _joined(parcels, "around", np.uint8).reshape(-1, reach - width)
+            around = np.frombuffer(b"".join(unpack(p) for p in parcels["around"].to_pylist() if p is not None), np.uint8)
+            around = around.reshape(-1, reach - width)
             surroundings = _row_hash(around, first, last)
             least, _ = _rank_least(doc, code, surroundings)
             again = doc > least
@@ -223,7 +246,7 @@ def _second_round(length: int, ranges: int):
                 use = use[doc[use] > least]
                 docs.append(doc[use])
                 spans.append(np.column_stack([at[use] + offset, at[use] + offset + length]))
-            yield _findings(parcels, *_by_document(np.concatenate(docs), np.concatenate(spans).astype(np.int32)))
+            yield _findings(parcels, ranges, np.concatenate(docs), np.concatenate(spans).astype(np.int32))
 
     return send, rank
 
@@ -239,15 +262,13 @@ def _row_hash(values: np.ndarray, *more: np.ndarray) -> np.ndarray:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    import zstandard
-
     unpack = zstandard.ZstdDecompressor().decompress
     for batch in small_batches(batches):
         kept, removed, runs, sizes = [], [], [], []
         for packed, found in zip(batch.column("packed").to_pylist(), batch.column("found").to_pylist()):
             data = np.frombuffer(unpack(packed), np.uint8)
             edge = np.zeros(len(data) + 1, np.int64)
-            for begin, end in np.frombuffer(b"".join(found or []), np.int32).reshape(-1, 2):
+            for begin, end in np.frombuffer(found or b"", np.int32).reshape(-1, 2):
                 edge[begin] += 1
                 edge[end] -= 1
             gone = np.cumsum(edge[:-1]) > 0
@@ -279,15 +300,17 @@ def remove_repeats(documents: DataFrame, length: int = 50, key: str = "doc_id",
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // RANGE_BYTES))
     packed = pack_texts(documents).where("doc_id is not null")  # both joins below share one exchange
 
-    def exchange(parcels: DataFrame, rank) -> DataFrame:
-        found = (parcels.repartition(ranges, "range").sortWithinPartitions("range")
-                 .mapInArrow(rank, "doc_id long, found binary"))
-        return found.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
+    def exchange(parcels: DataFrame, rank, width: int) -> DataFrame:
+        def by_range(rows: DataFrame) -> DataFrame:
+            return rows.repartition(ranges, "range").sortWithinPartitions("range")
+
+        return by_range(by_range(parcels).mapInArrow(rank, _FOUND)).mapInArrow(
+            _of_documents(width), "doc_id long, found binary")
 
     send, rank = _first_round(length, ranges)
-    shared = exchange(documents.mapInArrow(send, _PARCEL), rank)
+    shared = exchange(documents.mapInArrow(send, _PARCEL), rank, 1)
     send, rank = _second_round(length, ranges)
-    spans = exchange(packed.join(shared, "doc_id").mapInArrow(send, _PARCEL), rank)
+    spans = exchange(packed.join(shared, "doc_id").mapInArrow(send, _PARCEL), rank, 2)
     cut = packed.join(spans, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return cut.withColumnRenamed("doc_id", key)
