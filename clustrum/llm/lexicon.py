@@ -46,15 +46,16 @@ _LOWER_PLAIN = str.maketrans(_PLAIN | {k.lower(): v for k, v in _PLAIN.items() i
 
 @dataclass(frozen=True)
 class Term:
-    """A word, or with ``stem`` the beginning of words."""
+    """A word, or with ``stem`` the beginning of words; ``exact`` ones match as they are written only."""
 
     text: str
     stem: bool = False
+    exact: bool = False
 
     @property
     def edits(self) -> int:
         """Edits allowed: none in short terms, where they would hit other words."""
-        return (len(self.text) >= 5) + (len(self.text) >= 9)
+        return 0 if self.exact else (len(self.text) >= 5) + (len(self.text) >= 9)
 
 
 @dataclass(frozen=True)

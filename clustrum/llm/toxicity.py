@@ -8,11 +8,12 @@ find tell abuse from quotation, and a small model weighs the finds of a document
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,12 @@ from clustrum.llm.models import apply_logistic, bounded_sample, fit_logistic
 #: Labelled documents of each label that are collected for training.
 TRAINING_ROWS = 2000
 
-#: Terms that the lexicon may have; those in the most documents are taken.
-MOST_TERMS = 200
+#: A term must be so many times as frequent in toxic documents as in clean ones, and its
+#: share there so many standard errors above what chance gives.
+RATIO, DEVIATIONS = 20, 4.5
+
+#: Share of clean documents in which the misspellings of a term may be found.
+CHANCE = 0.001
 
 #: Words on each side of a term that tell how it is meant.
 WINDOW = 6
@@ -39,49 +44,58 @@ ADDRESSING = re.compile(rb"\b(you|your|youre|u|du|dich|tu|toi|vous|usted)\b")
 _QUOTES = re.compile(rb"\"|\xe2\x80[\x9c\x9d\x9e]|\xc2[\xab\xbb]")
 
 
-def learn_terms(toxic: Sequence[str], clean: Sequence[str], most_terms: int = MOST_TERMS) -> list[Term]:
-    """Words and stems that are frequent in toxic texts and all but absent from clean ones.
+def learn_terms(toxic: Sequence[str], clean: Sequence[str]) -> list[Term]:
+    """Words and stems that are in far more toxic texts than chance allows, and in few clean ones.
 
-    Near copies of one text would make all its words look telling, so most are
-    left out: of texts whose words have the same least hash, one counts.
+    Of a stem and the words that begin with it, the most telling one is taken.
+    Near copies of one text would make all its words look telling, so one of
+    them counts: texts whose words have the same least hashes.
     """
     word = re.compile(r"[^\W\d_]{4,}")
 
-    def unlike(texts: Sequence[str]) -> list[str]:
-        return list({min((zlib.crc32(w.encode()) for w in set(word.findall(t))), default=0): t
-                     for t in texts}.values())
+    def unlike(texts: Sequence[str]) -> list[set[str]]:
+        own = [{plain_word(w) for w in set(word.findall(t))} for t in texts]
+        return list({tuple(sorted(zlib.crc32(w.encode()) for w in o)[:4]): o for o in own}.values())
 
-    def count(texts: list[str], only: Counter | None = None) -> tuple[Counter, Counter]:
+    toxic, clean = unlike(toxic), unlike(clean)
+    count: dict[tuple[bool, bool], Counter] = {}
+    for bad, texts in ((True, toxic), (False, clean)):
         words, stems = Counter(), Counter()
-        for t in texts:
-            own = {plain_word(w) for w in set(word.findall(t))}
+        for own in texts:
             words.update(own)
-            begun = {w[:n] for w in own for n in range(4, min(len(w), 12) + 1)}
-            stems.update(begun if only is None else begun & only.keys())
-        return words, stems
-
-    toxic, clean = unlike(toxic), unlike(clean)
-    words, stems = count(toxic)
-    least = max(3, len(toxic) // 100)
-    stems = Counter({s: n for s, n in stems.items() if n >= least})
-    clean_words, clean_stems = count(clean, stems)
-
-    def pure(n: int, other: int) -> bool:
-        return other / max(len(clean), 1) <= 0.02 * n / len(toxic)
-
-    longer = Counter()
-    for s, n in stems.items():
-        longer[s[:-1]] = max(longer[s[:-1]], n)
-    terms: list[tuple[int, Term]] = []
-    for s, n in sorted(stems.items(), key=lambda x: (len(x[0]), x[0])):
-        if longer[s] > 0.85 * n or any(s.startswith(t.text) for _, t in terms if t.stem):
-            continue  # a longer stem says as much, or a shorter one says it all
-        if words[s] >= 0.9 * n and pure(words[s], clean_words[s]):
-            terms.append((n, Term(s)))
-        elif pure(n, clean_stems[s]):
-            terms.append((n, Term(s, stem=True)))
-    terms.sort(key=lambda x: (-x[0], x[1].text))
-    return [t for _, t in terms[:most_terms]]
+            stems.update({w[:n] for w in own for n in range(4, min(len(w), 12) + 1)})
+        count[bad, False], count[bad, True] = words, stems
+
+    found = []
+    for stem in (False, True):
+        for text, n in count[True, stem].items():
+            other = count[False, stem][text]
+            share, clean_share = n / len(toxic), (other + 0.5) / len(clean)
+            if n >= 3 and share >= RATIO * clean_share:
+                both = (n + other) / (len(toxic) + len(clean))
+                error = math.sqrt(both * (1 - both) * (1 / len(toxic) + 1 / len(clean))) or 1.0
+                found.append(((share - other / len(clean)) / error - 0.5 * stem, Term(text, stem)))
+    terms: list[Term] = []
+    for deviation, t in sorted(found, key=lambda x: (-x[0], len(x[1].text), x[1].text)):
+        if deviation < DEVIATIONS:
+            break
+        if not any(o.stem and t.text.startswith(o.text) or t.stem and o.text.startswith(t.text) for o in terms):
+            terms.append(t)
+    return terms
+
+
+def settle_misspellings(terms: list[Term], clean: Sequence[str]) -> FuzzyLexicon:
+    """A lexicon whose terms match misspelled words only where this does not hit ordinary ones."""
+    lexicon = build_lexicon(terms)
+    hits = Counter()
+    texts = pa.RecordBatch.from_arrays([pa.array(clean, pa.string())], names=["text"])
+    for _, data, bounds in text_blocks([texts]):
+        data, bounds = plain_letters(data, bounds)
+        starts, ends, row = word_spans(data, bounds)
+        word, term, edits = lexicon.match(data, starts, ends)
+        hits.update(t for _, t in {(r, t) for r, t, e in zip(row[word].tolist(), term.tolist(), edits) if e})
+    most = CHANCE * len(clean)
+    return build_lexicon([replace(t, exact=hits[i] > most) for i, t in enumerate(terms)])
 
 
 def document_finds(lexicon: FuzzyLexicon, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -106,15 +120,21 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return apply_logistic(np.log1p(document_finds(self.lexicon, data, bounds)), self.weights)
+        return apply_logistic(_figures(document_finds(self.lexicon, data, bounds)), self.weights)
+
+
+def _figures(finds: np.ndarray) -> np.ndarray:
+    """Abuse, where a misspelled find counts half, and quotations."""
+    return np.log1p(np.column_stack([finds[:, 0] + finds[:, 1] / 2, finds[:, 2]]))
 
 
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
                          label: str = "toxic", per_label: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn terms and weights from about ``per_label`` documents of each label.
 
-    Labels other than 0 and 1 and those without a document are passed over;
-    both labels must occur.
+    Labels other than 0 and 1 and those without a document are passed over.
+    Unless both labels occur there are no terms to learn, and no document
+    counts as toxic.
     """
     judged = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).alias("_label"))
     spark = documents.sparkSession
@@ -122,15 +142,15 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, text: str = "t
     sample = documents.select(key, text).where(F.col(text).isNotNull()).join(chosen, key).toArrow()
     toxic = sample["_label"].to_numpy() == 1
     if toxic.all() or not toxic.any():
-        raise ValueError("both toxic and clean labelled documents are needed")
+        return ToxicityModel(build_lexicon([]), np.array([0.0, 0.0, -10.0]))
     texts = sample[text].to_pylist()
-    lexicon = build_lexicon(learn_terms([t for t, bad in zip(texts, toxic) if bad],
-                                        [t for t, bad in zip(texts, toxic) if not bad]))
+    clean = [t for t, bad in zip(texts, toxic) if not bad]
+    lexicon = settle_misspellings(learn_terms([t for t, bad in zip(texts, toxic) if bad], clean), clean)
     finds = np.vstack([document_finds(lexicon, data, bounds) for _, data, bounds in
                        text_blocks(sample.select([text]).to_batches(), text)])
     # Without a clean quotation to learn from, a quoted find would weigh as much as abuse: add a few of both.
     given = np.array([[0, 0, 1], [0, 0, 1], [0, 0, 1], [1, 0, 0], [0, 1, 0]])
-    x = np.log1p(np.vstack([finds, given]))
+    x = _figures(np.vstack([finds, given]))
     return ToxicityModel(lexicon, fit_logistic(x, np.r_[toxic, 0, 0, 0, 1, 1].astype(float), 0.05))
 
 
