@@ -8,6 +8,7 @@ length then cost a few array passes, whatever the number of documents.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,11 +21,19 @@ BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
-#: Bytes that belong to words: letters, digits and all parts of non-ASCII characters.
+#: Bytes that belong to words: letters, digits and all parts of other characters.
 WORD_BYTE = np.zeros(256, bool)
 WORD_BYTE[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers live on after a task and share the executor's memory."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Yield ``(rows, data, bounds)`` for slices of bounded size.
@@ -48,7 +57,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             low, high = offsets[start], offsets[stop]
             yield batch.slice(start, stop - start), data[low:high], offsets[start:stop + 1] - low
             start = stop
-    pa.default_memory_pool().release_unused()  # workers live on, and share the executor's memory
+    release_memory()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -112,10 +121,27 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
 
 
+def _letters(data: np.ndarray) -> np.ndarray:
+    """Bytes of letters and digits: :data:`WORD_BYTE` without signs such as curly quotes, dashes and hard spaces."""
+    inside = WORD_BYTE[data]
+    lead = np.flatnonzero((data[:-1] == 0xC2) | (data[:-1] == 0xE2) | (data[:-1] == 0xE3))
+    first, second = data[lead], data[lead + 1]
+    latin = (first == 0xC2) & ~np.isin(second, [0xAA, 0xB5, 0xBA])  # U+0080 to U+00BF but for three letters
+    general = (first == 0xE2) & (second <= 0x81) | (first == 0xE3) & (second == 0x80)  # U+2000 and U+3000 on
+    for signs, length in ((latin, 2), (general, 3)):
+        for i in range(length):
+            at = lead[signs] + i
+            inside[at[at < len(data)]] = False
+    return inside
+
+
 def word_spans(data: np.ndarray, bounds: np.ndarray,
-               word_byte: np.ndarray = WORD_BYTE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and row numbers of all words, runs of ``word_byte``; no word crosses a row's bounds."""
-    inside = word_byte[data]
+               word_byte: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and row numbers of all words; no word crosses a row's bounds.
+
+    Words are runs of letters and digits, or of the bytes marked in ``word_byte``.
+    """
+    inside = _letters(data) if word_byte is None else word_byte[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]

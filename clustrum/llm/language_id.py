@@ -61,11 +61,14 @@ class LanguageModel:
 
 def train_language_model(rows: DataFrame, text: str = "text", language: str = "lang",
                          key: str = "doc_id", per_language: int = TRAINING_ROWS) -> LanguageModel:
-    """Learn from rows that have a text and a language, at most about ``per_language`` of each."""
+    """Learn from rows that have a text and a language, at most about ``per_language`` of each.
+
+    Without such rows, the model finds every text's language undetermined.
+    """
     known = rows.where(F.col(text).isNotNull() & F.col(language).isNotNull())
     sample = bounded_sample(known.select(key, text, language), per_language, key, language)
     if not len(sample):
-        raise ValueError("no row has both a text and a language")
+        return LanguageModel((UNDETERMINED,), codewords(1), np.zeros((BINS + 1, 1), np.float32))
     said = np.array(sample[language].to_pylist())
     languages = sorted(set(said))
     codes = codewords(len(languages))
@@ -96,7 +99,7 @@ def identify_languages(rows: DataFrame, model: LanguageModel, text: str = "text"
         for rows, data, bounds in text_blocks(batches, text):
             chance = model.probabilities(ngram_shares(data, bounds, BINS, True))
             best, score = chance.argmax(1), chance.max(1).astype(np.float64)
-            none = ~rows.column("_letters").to_numpy(zero_copy_only=False)
+            none = ~rows.column("_letters").to_numpy(zero_copy_only=False) | (names[best] == UNDETERMINED)
             best[none], score[none] = len(model.languages), 0
             yield pa.RecordBatch.from_arrays(
                 [rows.column(f.name) for f in others]

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clustrum.llm.arrays import hash_spans, lower_ascii, prefix_hash, text_blocks, word_spans
+from clustrum.llm.arrays import WORD_BYTE, hash_spans, lower_ascii, prefix_hash, text_blocks, word_spans
 
 #: Bytes of search texts that are answered in one pass; more searches take more passes.
 SEARCH_BYTES = 128 << 10
@@ -41,7 +41,7 @@ SKETCH = 16
 def term_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all terms, runs of ASCII letters and digits and other characters, and their row numbers."""
     folded = lower_ascii(data)
-    starts, ends, row = word_spans(folded, bounds)
+    starts, ends, row = word_spans(folded, bounds, WORD_BYTE)
     return hash_spans(prefix_hash(folded), starts, ends), row
 
 

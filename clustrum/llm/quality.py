@@ -131,8 +131,9 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, text: str = "te
                         label: str = "quality", sample_rows: int = TRAINING_ROWS) -> QualityModel:
     """Co-train on about ``sample_rows`` labelled and as many unlabelled documents.
 
-    Labels other than 0 and 1 and those without a document are passed over;
-    both labels must occur.
+    Labels other than 0 and 1 and those without a document are passed over.
+    Unless both labels occur, nothing tells documents apart: all are as good
+    as the labels say, and good without any.
     """
     judged = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.min(label).alias("_label"))
     chosen = bounded_sample(judged, sample_rows, key)
@@ -143,7 +144,9 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, text: str = "te
     others = bounded_sample(texts.join(some, key, "left_anti"), sample_rows, key)
     label_of = np.r_[known["_label"].to_numpy(), np.full(len(others), -1)].astype(np.int64)
     if not {0, 1} <= set(label_of.tolist()):
-        raise ValueError("both good and bad labelled documents are needed")
+        figures = _crossed(page_figures(np.empty(0, np.uint8), np.zeros(2, np.int64))).shape[1]
+        same = np.array([0.0, -10.0 if 0 in label_of else 10.0])
+        return QualityModel(np.zeros(BINS + 1), np.zeros(figures + 1), same, same)
     del chosen
     parts = [v for part in (known, others) for v in _views(part.select([text]).to_batches(), text)]
     return co_train(np.vstack([p[1] for p in parts]), np.vstack([p[2] for p in parts]), label_of)

@@ -4,7 +4,7 @@ Encoding is the dearest step of packing a corpus, yet most words repeat.  In
 this kind of vocabulary a token never reaches across the place before a space
 that is followed by something visible, so texts are cut there and the ids of
 each piece are looked up; only new pieces are encoded.  The ids are those of
-encoding the whole text, with the strings of special tokens as ordinary text.
+encoding the whole text; the string of a special token gives that token.
 """
 
 from __future__ import annotations
@@ -45,7 +45,8 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+        special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        self._special = {text: i.to_bytes(ID_BYTES, "little") for text, i in special.items()}
         byte = _byte_of_character()
         ranks = {bytes(byte[c] for c in token): i
                  for token, i in tokenizer.get_vocab().items() if token not in special}
@@ -61,6 +62,9 @@ class TextEncoder:
         self._kept.clear()
 
     def __call__(self, text: str) -> bytes:
+        for special, own_id in self._special.items():
+            if special in text:
+                return own_id.join(self(part) if part else b"" for part in text.split(special))
         first, *pieces = text.split(" ")
         kept = self._kept
         found = list(map(kept.get, pieces))
