@@ -63,9 +63,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rate every document and say which ones to keep."""
-    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
     model = train_quality_model(documents, _table(spark, folder, "labels"))
-    return rate_quality(documents, model).drop("text")
+    return rate_quality(documents, model).drop("text", "source", "lang")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
