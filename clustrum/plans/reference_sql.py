@@ -12,6 +12,8 @@ engine; the jobs themselves never run them.
 
 from __future__ import annotations
 
+from clustrum.plans.sensors import REPAIR_ROOM_READINGS_SQL, ROOM_SENSOR_DRIFT_SQL
+
 #: Rounds of nearest-centre averaging unrolled in the reference SQL.
 LLOYD_ROUNDS = 15
 
@@ -342,6 +344,15 @@ TRAFFIC_SEGMENT_CLUSTER_SHARE_SQL = f"""{TRAFFIC_SCORED}
 SELECT report_id, count(*) AS reports, count(*) FILTER (WHERE cluster = 1) AS congested,
   CAST(count(*) FILTER (WHERE cluster = 1) AS DOUBLE) / count(*) AS share FROM scored GROUP BY report_id"""
 
+TRAFFIC_UNUSUAL_DELAYS_SQL = f"""WITH {TRAFFIC_VALID_ROWS},
+timed AS (SELECT *, ts < TIMESTAMPTZ '2026-03-16 00:00:00+00' AS past, date_trunc('hour', timezone('UTC', ts)) AS h FROM valid),
+history AS (SELECT report_id, hour(h) AS hh, isodow(h) >= 6 AS weekend, median(avgMeasuredTime) AS usual
+  FROM timed WHERE past GROUP BY ALL),
+judged AS (SELECT report_id, h, hour(h) AS hh, isodow(h) >= 6 AS weekend, count(*) AS reports, median(avgMeasuredTime) AS travel_time
+  FROM timed WHERE NOT past GROUP BY ALL)
+SELECT report_id, timezone('UTC', h) AS hour_start, reports, travel_time, usual, travel_time / nullif(usual, 0) AS ratio
+FROM judged LEFT JOIN history USING (report_id, hh, weekend)"""
+
 TRAFFIC_BISECTING_SQL = f"""WITH {TRAFFIC_VALID_ROWS},
 st AS (SELECT {", ".join(f"avg(v{i}) AS m{i}, stddev_samp(v{i}) AS s{i}" for i in range(3))} FROM raw),
 zr AS (SELECT r.reading_id, r.report_id, {", ".join(_z(f"r.v{i}", f"st.m{i}", f"st.s{i}") + f" AS v{i}" for i in range(3))} FROM raw r, st),
@@ -534,6 +545,9 @@ def reference_sql() -> dict[str, str]:
         "traffic_hourly_cluster_mix": TRAFFIC_HOURLY_CLUSTER_MIX_SQL,
         "traffic_segment_cluster_share": TRAFFIC_SEGMENT_CLUSTER_SHARE_SQL,
         "traffic_bisecting": TRAFFIC_BISECTING_SQL,
+        "traffic_unusual_delays": TRAFFIC_UNUSUAL_DELAYS_SQL,
+        "repair_room_readings": REPAIR_ROOM_READINGS_SQL,
+        "room_sensor_drift": ROOM_SENSOR_DRIFT_SQL,
         "parse_reading_lines": PARSE_READING_LINES_SQL,
         "parse_features": PARSE_FEATURES_SQL,
         "parse_keyed": PARSE_KEYED_SQL,

@@ -204,6 +204,29 @@ def traffic_jam_episodes(spark: SparkSession, folder: str, max_gap_minutes: int
                  F.max("max_time").alias("max_time"), F.sum("vehicles").alias("vehicles")))
 
 
+def traffic_unusual_delays(spark: SparkSession, folder: str, judged_from: str = "2026-03-16T00:00:00Z") -> DataFrame:
+    """Travel times per road segment and hour, beside what is usual there at that time of the week.
+
+    Usual is the median of the reports before ``judged_from`` in the same hour
+    of the day, weekends apart from working days.  Medians are taken over
+    counts of equal travel times, which tasks merge, so a busy segment is no
+    burden to one of them.
+    """
+    start = F.lit(judged_from).cast("timestamp")
+    rows = traffic_rows(reports(spark, folder)).select("report_id", "ts", "avgMeasuredTime")
+    road = ["report_id", "_hour", "_weekend"]
+    usual = (rows.where(F.col("ts") < start)
+             .groupBy("report_id", utc_hour("ts").alias("_hour"), utc_weekend("ts").alias("_weekend"))
+             .agg(F.median("avgMeasuredTime").alias("usual")))
+    hours = (rows.where(F.col("ts") >= start)
+             .groupBy("report_id", F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600).alias("hour_start"))
+             .agg(F.count(F.lit(1)).alias("reports"), F.median("avgMeasuredTime").alias("travel_time"))
+             .withColumns({"_hour": utc_hour("hour_start"), "_weekend": utc_weekend("hour_start")}))
+    return hours.join(usual, road, "left").select(
+        "report_id", "hour_start", "reports", "travel_time", "usual",
+        F.try_divide("travel_time", "usual").alias("ratio"))
+
+
 def score_report_stream(spark: SparkSession, history: DataFrame, reports: DataFrame, root: str) -> DataFrame:
     """Score streamed reports against two centres of the raw measures of ``history``; nothing is learned.
 

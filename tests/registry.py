@@ -1,6 +1,6 @@
 """Query names of the library jobs that take ``(spark, folder)``."""
 
-from clustrum.plans import lines, occupancy, streams, traffic
+from clustrum.plans import lines, occupancy, sensors, streams, traffic
 
 JOBS = {
     "scaler_fit": occupancy.scaler_fit,
@@ -43,6 +43,9 @@ JOBS = {
     "traffic_hourly_cluster_mix": traffic.traffic_hourly_cluster_mix,
     "traffic_segment_cluster_share": traffic.traffic_segment_cluster_share,
     "traffic_bisecting": traffic.traffic_bisecting,
+    "traffic_unusual_delays": traffic.traffic_unusual_delays,
+    "repair_room_readings": sensors.repair_room_readings,
+    "room_sensor_drift": sensors.room_sensor_drift,
     "parse_reading_lines": lines.parse_reading_lines,
     "parse_features": lines.parse_features,
     "parse_keyed": lines.parse_keyed,
