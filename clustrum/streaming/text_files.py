@@ -1,7 +1,7 @@
 """Score gateway text files as they arrive, and account for every line in them.
 
-Each micro-batch numbers the lines of its files, scores the valid ones and
-writes all of them to a folder of its own, which a repeated micro-batch
+Each trigger numbers the lines of the files that have piled up, scores the valid
+ones and writes all of them to a folder of its own, which a repeated trigger
 replaces.  Whether a line repeats an earlier one's key is told from these
 folders, so it depends on the lines' places alone, not on the order or the age
 in which the files were found, and the stream keeps no state.
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clustrum.streaming.batches import FILES_AT_ONCE, BatchNumbers, show_first
 from clustrum.streaming.kmeans import assign_nearest, number_lines, parse_lines, stream_text_files
 from clustrum.streaming.state import StreamState
 
@@ -27,19 +28,21 @@ class TextFileScoring:
         self.root = root.rstrip("/")
         self.model = model
         self.preview_rows = preview_rows
+        self.numbers = BatchNumbers(spark, f"{self.root}/batches", "file")
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = assign_nearest(parse_lines(number_lines(batch)), self.model)
-        target = f"{self.root}/lines/batch_id={int(batch_id)}"
+    def process_batch(self, lines: DataFrame, trigger: int) -> None:
+        parsed = assign_nearest(parse_lines(number_lines(lines)), self.model)
+        target = f"{self.root}/lines/trigger={int(trigger)}"
         (parsed.select("file", "line_no", "id", F.when(F.col("valid"), F.col("cluster")).alias("cluster"))
          .write.mode("overwrite").parquet(target))
         if self.preview_rows:
-            (self.spark.read.schema(SCHEMA).parquet(target).where("cluster is not null").select("id", "cluster")
-             .orderBy("id").limit(self.preview_rows).show())
+            written = self.spark.read.schema(SCHEMA).parquet(target)
+            arrived = self.numbers.arrived(written, trigger)
+            show_first(arrived.number(written.where("cluster is not null")), self.preview_rows, len(arrived.values))
 
-    def run(self, pattern: str, files_per_batch: int = 1) -> None:
+    def run(self, pattern: str, files_at_once: int = FILES_AT_ONCE) -> None:
         """Score the files that match ``pattern`` below the folder and were not scored before."""
-        stream = stream_text_files(self.spark, f"{self.files}/{pattern}", files_per_batch)
+        stream = stream_text_files(self.spark, f"{self.files}/{pattern}", files_at_once)
         query = (stream.writeStream.foreachBatch(self.process_batch).trigger(availableNow=True)
                  .option("checkpointLocation", f"{self.root}/checkpoint").start())
         query.awaitTermination()
