@@ -20,21 +20,47 @@ from pyspark.sql import functions as F
 ROUNDS = 5
 DRAWN_PER_CENTER = 2
 
-#: Rows times centres whose distances are held at once.
-_CELLS = 1 << 20
+#: Rows times centres whose distances are held at once; few enough to stay in a core's cache.
+_CELLS = 1 << 17
+
+#: More than the relative error of a rank in single precision.
+_ERROR = 4e-6
+
+
+def _measured(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`nearest_of` from the differences to every centre."""
+    sq = np.zeros((len(x), len(centers)))
+    for i in range(x.shape[1]):
+        sq += (x[:, i:i + 1] - centers[:, i]) ** 2
+    return sq.argmin(1), sq.min(1)
 
 
 def nearest_of(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the nearest centre of every row (ties to the lowest) and the squared distance to it."""
+    """Index of the nearest centre of every row (ties to the lowest) and the squared distance to it.
+
+    A product of matrices in single precision ranks the centres.  Rows where a
+    second centre comes within its error of the first are measured in full.
+    """
     index, distance = np.empty(len(x), np.int64), np.empty(len(x))
-    step = max(_CELLS // len(centers), 1)
-    for at in range(0, len(x), step):
-        part = x[at:at + step]
-        sq = np.zeros((len(part), len(centers)))
-        for i in range(x.shape[1]):
-            sq += (part[:, i:i + 1] - centers[:, i]) ** 2
-        index[at:at + step] = sq.argmin(1)
-        distance[at:at + step] = sq.min(1)
+    with np.errstate(over="ignore", invalid="ignore"):
+        norms = (centers ** 2).sum(1)
+        # Far centres have the larger errors; taking these off keeps their ranks below the true ones.
+        weights = np.vstack([-2 * centers.T, norms * (1 - _ERROR)]).astype(np.float32)
+        step = max(_CELLS // len(centers), 1)
+        for at in range(0, len(x), step):
+            part = x[at:at + step]
+            every = np.arange(len(part))
+            rank = np.column_stack([part, np.ones(len(part))]).astype(np.float32) @ weights
+            best = rank.argmin(1)
+            limit = rank[every, best] + 2 * _ERROR * ((part ** 2).sum(1) + norms[best])
+            rank[every, best] = np.inf
+            sq = np.zeros(len(part))
+            for i in range(x.shape[1]):
+                sq += (part[:, i] - centers[best, i]) ** 2
+            close = np.flatnonzero(~(rank.min(1) > limit))
+            if len(close):
+                best[close], sq[close] = _measured(part[close], centers)
+            index[at:at + step], distance[at:at + step] = best, sq
     return index, distance
 
 
