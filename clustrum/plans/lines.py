@@ -18,7 +18,7 @@ from clustrum.operators.prepare import OCCUPANCY_FEATURES
 from clustrum.plans.common import occupancy_rows
 from clustrum.streaming.kmeans import parse_messages
 from clustrum.session import new_work_dir, spread
-from clustrum.sources.tables import read_table
+from clustrum.sources.tables import read_table, stream_table
 from clustrum.sources.topic import to_messages, write_message_files
 
 TOPIC = "room-readings"
@@ -108,11 +108,8 @@ def topic_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     The recorded topic table is read as a stream; each micro-batch is
     merged into a versioned target table keyed by the record id.
     """
-    from clustrum.plans.streams import single_file_glob
-    from clustrum.sources.tables import TOPIC_MESSAGE_SCHEMA, table_path
     from clustrum.streaming.upsert import TopicUpsert
-    stream = (spark.readStream.schema(TOPIC_MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1)
-              .parquet(single_file_glob(table_path(folder, "sensor_messages"))))
+    stream = stream_table(spark, folder, "sensor_messages")
     return TopicUpsert(spark, new_work_dir(spark, "topic_upsert_latest")).run(stream)
 
 
@@ -155,8 +152,7 @@ def topic_source(spark: SparkSession, folder: str) -> DataFrame:
     The recorded topic table is the stream source; the result is the set of
     (partition, offset, value) rows the stream delivered.
     """
-    from clustrum.plans.streams import single_file_glob
-    from clustrum.sources.tables import TOPIC_MESSAGE_SCHEMA, table_path
+    from clustrum.sources.tables import TOPIC_MESSAGE_SCHEMA, single_file_glob, table_path
     root = new_work_dir(spark, "topic_source")
     stream = (spark.readStream.schema(TOPIC_MESSAGE_SCHEMA)
               .parquet(single_file_glob(table_path(folder, "sensor_messages"))))

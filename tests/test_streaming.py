@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from clustrum.plans.streams import line_stream_job
+from clustrum.plans.streams import batch_cluster_counts, batch_previews, center_drift, line_stream_job
+from clustrum.sources.tables import read_table, stream_table
 from clustrum.streaming.kmeans import stream_line_files
 from clustrum.streaming.state import StreamState, decayed_update
 
@@ -159,3 +160,35 @@ def test_restart_and_replay_equal_an_uninterrupted_run(spark, scratch):
     assert len(got) == len(want) == 50
     for a, b in zip(got, want):
         assert a[:3] == b[:3] and a[3] == pytest.approx(b[3], rel=1e-12) and a[4] == pytest.approx(b[4])
+
+
+@pytest.mark.parametrize("learn", [False, True])
+def test_files_of_one_trigger_stay_batches_of_their_own(spark, scratch, learn):
+    """All files at once give what one file per trigger gives, also where a file only repeats keys."""
+    history, batches = _history_and_batches(seed=3)
+    name = "gw00/incoming/batch-000004.txt"
+    batches.append([(name, i + 1, r[2]) for i, r in enumerate(batches[1][:5])])
+    lines = _lines_frame(spark, history, batches)
+    for i, rows in enumerate(batches):
+        _write_batch(f"{scratch}/incoming", i, rows)
+
+    def results(root, **at_once):
+        job = line_stream_job(spark, lines, stream_line_files(spark, f"{scratch}/incoming", **at_once), f"{scratch}/{root}",
+                              learn=learn, version_every_batch=True)
+        frames = [job.output().select("batch_id", "id", "cluster", "file"), job.quarantine(), batch_previews(job, 3),
+                  batch_cluster_counts(job), center_drift(job), job.states()]
+        return [sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in f.collect()) for f in frames]
+
+    assert results("together") == results("single", files_at_once=1)
+    assert len([f for f in os.listdir(f"{scratch}/together/records") if f.startswith("trigger=")]) == 1
+    assert len([f for f in os.listdir(f"{scratch}/single/records") if f.startswith("trigger=")]) == 5
+
+
+@pytest.mark.parametrize("name", ["sensor_messages", "room_readings"])
+def test_small_files_of_a_table_share_a_trigger(spark, data_dir, scratch, name):
+    table = read_table(spark, f"{data_dir}/sf0.001", name)
+    table.repartition(6).write.parquet(f"{scratch}/{name}.parquet")
+    counts = []
+    (stream_table(spark, scratch, name).writeStream.foreachBatch(lambda rows, _: counts.append(rows.count()))
+     .option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    assert counts == [table.count()]
