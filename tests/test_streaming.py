@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from clustrum.plans.streams import batch_cluster_counts, batch_previews, center_drift, line_stream_job
+from clustrum.session import gather
 from clustrum.sources.tables import read_table, stream_table
-from clustrum.streaming.kmeans import stream_line_files
+from clustrum.streaming import kmeans
+from clustrum.streaming.kmeans import first_records, parse_lines, stream_line_files, warm_start
 from clustrum.streaming.state import StreamState, decayed_update
 
 
@@ -192,3 +194,34 @@ def test_small_files_of_a_table_share_a_trigger(spark, data_dir, scratch, name):
     (stream_table(spark, scratch, name).writeStream.foreachBatch(lambda rows, _: counts.append(rows.count()))
      .option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination())
     assert counts == [table.count()]
+
+
+def test_a_line_is_split_once_to_find_the_first_records(spark, data_dir):
+    """No filter on the parsed columns is pushed below the parsing, which would repeat it per column."""
+    lines = read_table(spark, f"{data_dir}/sf0.001", "reading_lines")
+    first = first_records(parse_lines(lines), ("file", "line_no"))
+    assert first._jdf.queryExecution().executedPlan().toString().count("split(") == 1
+    parsed = parse_lines(lines).where("valid").select("id").distinct()
+    assert first.count() == parsed.count() > 0
+
+
+def test_gathered_frames_have_a_task_per_core_until_they_are_large(spark):
+    shuffled = spark.range(1000).repartition(64)
+    cores = spark.sparkContext.defaultParallelism
+    assert gather(shuffled, 1000).rdd.getNumPartitions() == cores
+    assert gather(shuffled, 100_000_000).rdd.getNumPartitions() == 64
+    assert gather(shuffled, 1000).count() == 1000
+
+
+def test_cached_history_has_no_more_tasks_than_cores(spark, scratch, monkeypatch):
+    """Every pass over the history pays for its partitions, so small ones are brought together."""
+    history, batches = _history_and_batches(seed=4)
+    parts = []
+    monkeypatch.setattr(kmeans, "warm_start", lambda records: parts.append(records.rdd.getNumPartitions()) or warm_start(records))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        kmeans.StreamingKMeans(spark, f"{scratch}/job", 0.3).ensure_state(_lines_frame(spark, history, batches))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert parts == [spark.sparkContext.defaultParallelism]
