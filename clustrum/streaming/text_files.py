@@ -41,7 +41,10 @@ class TextFileScoring:
             show_first(arrived.number(written.where("cluster is not null")), self.preview_rows, len(arrived.values))
 
     def run(self, pattern: str, files_at_once: int = FILES_AT_ONCE) -> None:
-        """Score the files that match ``pattern`` below the folder and were not scored before."""
+        """Score the files in folders that match ``pattern`` and were not scored before.
+
+        A pattern for folders is found faster than one for all their files.
+        """
         stream = stream_text_files(self.spark, f"{self.files}/{pattern}", files_at_once)
         query = (stream.writeStream.foreachBatch(self.process_batch).trigger(availableNow=True)
                  .option("checkpointLocation", f"{self.root}/checkpoint").start())
