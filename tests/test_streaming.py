@@ -1,6 +1,8 @@
 """Streaming k-means: the update rule, replay safety and restart from a checkpoint."""
 
+import math
 import os
+import random
 import time
 
 import numpy as np
@@ -184,6 +186,33 @@ def test_files_of_one_trigger_stay_batches_of_their_own(spark, scratch, learn):
     assert results("together") == results("single", files_at_once=1)
     assert len([f for f in os.listdir(f"{scratch}/together/records") if f.startswith("trigger=")]) == 1
     assert len([f for f in os.listdir(f"{scratch}/single/records") if f.startswith("trigger=")]) == 5
+    written = os.listdir(f"{scratch}/together/records/trigger=0")
+    assert len([f for f in written if not f.startswith((".", "_"))]) == 1, "small batches share a file"
+
+
+def test_waiting_batches_are_learned_one_after_another_in_few_passes(spark, monkeypatch):
+    """Clouds of records that overlap, so that many of them lie between the centres."""
+    rng = random.Random(5)
+    batches = [[[rng.gauss(rng.choice((0, 3)), 1.5), rng.gauss(0, 1)] for _ in range(40)] for _ in range(80)]
+    want = [StreamState([[-1.0, 0.0], [1.0, 0.5]], [10.0, 10.0])]
+    for batch in batches:
+        sums = {}
+        for x in batch:
+            j = min((0, 1), key=lambda c: math.dist(x, want[-1].centers[c]))
+            m, s = sums.get(j, (0, [0.0, 0.0]))
+            sums[j] = (m + 1, [a + b for a, b in zip(s, x)])
+        want.append(decayed_update(want[-1], sums, 0.3))
+    passes = []
+    assign = kmeans.assign_by_batch
+    monkeypatch.setattr(kmeans, "assign_by_batch", lambda *args: passes.append(1) or assign(*args))
+    rows = [(7 + i, x) for i, batch in enumerate(batches) for x in batch]
+    records = spark.createDataFrame(rows, "batch_id bigint, features array<double>").cache()
+    got = kmeans.learned_states(records, want[0], 0.3, range(7, 87))
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        assert a.weights == pytest.approx(b.weights, rel=1e-12)
+        assert [v for c in a.centers for v in c] == pytest.approx([v for c in b.centers for v in c], rel=1e-9, abs=1e-9)
+    assert len(passes) <= 5
 
 
 @pytest.mark.parametrize("name", ["sensor_messages", "room_readings"])
