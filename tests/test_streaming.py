@@ -12,6 +12,7 @@ import pytest
 
 from clustrum.plans.streams import batch_cluster_counts, batch_previews, center_drift, line_stream_job
 from clustrum.session import gather
+from clustrum.sources.batch_files import held_batches, hold_ranges
 from clustrum.sources.tables import read_table, stream_table
 from clustrum.streaming import kmeans
 from clustrum.streaming.kmeans import first_records, parse_lines, stream_line_files, warm_start
@@ -254,3 +255,17 @@ def test_cached_history_has_no_more_tasks_than_cores(spark, scratch, monkeypatch
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert parts == [spark.sparkContext.defaultParallelism]
+
+
+def test_ranges_are_held_whole_and_in_order(spark, scratch):
+    rows = [(f"f{i % 40:02d}", i) for i in range(2000)]
+    hold_ranges(spark.createDataFrame(rows, "file string, n int").repartition(7), "file", 5, f"{scratch}/held")
+    held = []
+    for _, folder in held_batches(spark, f"{scratch}/held"):
+        parts = [f for f in os.listdir(folder.split(":")[-1]) if f.startswith("part-")]
+        assert len(parts) == 1
+        held.append(pq.read_table(f"{folder.split(':')[-1]}/{parts[0]}", partitioning=None).to_pydict())
+    files = [f for h in held for f in h["file"]]
+    assert 2 <= len(held) <= 5 and files == sorted(files)
+    assert sum(len(set(h["file"])) for h in held) == 40, "a file's rows share a range"
+    assert sorted(zip(files, [n for h in held for n in h["n"]])) == sorted(rows)
