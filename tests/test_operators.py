@@ -205,6 +205,17 @@ def test_top_n_per_group_matches_brute_force(spark):
     assert got == want
 
 
+def test_small_top_n_is_cut_in_each_task_and_large_top_n_in_buckets(spark):
+    df = spark.range(3000).select((F.col("id") % 2).alias("g"), "id")
+    small = top_n_per_group(df, ["g"], [F.col("id")], 5, salt_key="id")
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "WindowGroupLimit" in plan.split("Exchange")[1]
+    for n in (5, 150):
+        got = top_n_per_group(df, ["g"], [F.col("id")], n, salt_key="id", buckets=16).collect()
+        assert {(r["g"], r["rank"], r["id"]) for r in got} == {(g, k + 1, g + 2 * k) for g in (0, 1) for k in range(n)}
+        assert len(got) == 2 * n
+
+
 def test_first_rows_per_listed_group(spark):
     df = spark.createDataFrame([(s, i) for s in ("a", "b") for i in range(20, 0, -1)], "s string, id long")
     got = first_rows(df, [F.col("id")], 3, "s", ["a", "b"]).collect()
