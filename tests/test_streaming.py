@@ -269,3 +269,13 @@ def test_ranges_are_held_whole_and_in_order(spark, scratch):
     assert 2 <= len(held) <= 5 and files == sorted(files)
     assert sum(len(set(h["file"])) for h in held) == 40, "a file's rows share a range"
     assert sorted(zip(files, [n for h in held for n in h["n"]])) == sorted(rows)
+
+
+def test_history_is_cached_once(spark, scratch, monkeypatch):
+    """Its records are large, so the fit reads them and keeps no copy."""
+    history, batches = _history_and_batches(seed=6)
+    cached, fit = [], kmeans.lloyd
+    monkeypatch.setattr(kmeans, "lloyd", lambda *args: cached.append(len(spark.sparkContext._jsc.getPersistentRDDs())) or fit(*args))
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    kmeans.StreamingKMeans(spark, f"{scratch}/job", 0.3).ensure_state(_lines_frame(spark, history, batches))
+    assert cached == [before + 1]
