@@ -11,12 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from clustrum.plans.streams import batch_cluster_counts, batch_previews, center_drift, line_stream_job
-from clustrum.session import gather
+from clustrum.session import gather, local_frame
 from clustrum.sources.batch_files import held_batches, hold_ranges
 from clustrum.sources.tables import read_table, stream_table
 from clustrum.streaming import kmeans
 from clustrum.streaming.kmeans import first_records, parse_lines, stream_line_files, warm_start
-from clustrum.streaming.state import StreamState, decayed_update
+from clustrum.streaming.state import StreamState, decayed_update, write_versions
 
 
 def test_decayed_update_worked_values():
@@ -279,3 +279,33 @@ def test_history_is_cached_once(spark, scratch, monkeypatch):
     before = len(spark.sparkContext._jsc.getPersistentRDDs())
     kmeans.StreamingKMeans(spark, f"{scratch}/job", 0.3).ensure_state(_lines_frame(spark, history, batches))
     assert cached == [before + 1]
+
+
+def _tasks_in_python(spark, work) -> int:
+    """How many frames that ``work`` makes are read by Python workers."""
+    made = []
+    create = type(spark).createDataFrame
+
+    def spy(session, *args, **kwargs):
+        df = create(session, *args, **kwargs)
+        made.append("LocalRelation" not in df._jdf.queryExecution().optimizedPlan().toString())
+        return df
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark), "createDataFrame", spy)
+        work()
+    assert made
+    return sum(made)
+
+
+def test_a_local_frame_keeps_rows_and_types(spark):
+    rows = [(7, "a", [[1.5, 2.0], [3.0, 4.0]]), (8, None, None)]
+    df = local_frame(spark, rows, "i bigint, s string, c array<array<double>>")
+    assert [tuple(r) for r in df.collect()] == rows and df.dtypes[2] == ("c", "array<array<double>>")
+    assert local_frame(spark, [], "i int").collect() == []
+
+
+def test_model_versions_are_written_without_python_workers(spark, scratch):
+    states = [StreamState([[0.0, 1.0], [2.0, 3.0]], [1.0, 2.0])] * 3
+    assert _tasks_in_python(spark, lambda: write_versions(spark, f"{scratch}/state", states, 4)) == 0
+    assert spark.read.parquet(f"{scratch}/state").count() == 12
