@@ -15,6 +15,7 @@ from clustrum.session import gather, local_frame
 from clustrum.sources.batch_files import held_batches, hold_ranges
 from clustrum.sources.tables import read_table, stream_table
 from clustrum.streaming import kmeans
+from clustrum.streaming.batches import BatchNumbers
 from clustrum.streaming.kmeans import first_records, parse_lines, stream_line_files, warm_start
 from clustrum.streaming.state import StreamState, decayed_update, write_versions
 
@@ -309,3 +310,13 @@ def test_model_versions_are_written_without_python_workers(spark, scratch):
     states = [StreamState([[0.0, 1.0], [2.0, 3.0]], [1.0, 2.0])] * 3
     assert _tasks_in_python(spark, lambda: write_versions(spark, f"{scratch}/state", states, 4)) == 0
     assert spark.read.parquet(f"{scratch}/state").count() == 12
+
+
+def test_batches_are_numbered_without_python_workers(spark, scratch):
+    rows = spark.createDataFrame([("b", 1), ("a", 2), ("b", 3)], "file string, n int")
+
+    def work():
+        numbered = BatchNumbers(spark, scratch, "file").arrived(rows, 0).number(rows)
+        assert {(r["file"], r["batch_id"]) for r in numbered.collect()} == {("a", 0), ("b", 1)}
+
+    assert _tasks_in_python(spark, work) == 0
