@@ -320,3 +320,14 @@ def test_batches_are_numbered_without_python_workers(spark, scratch):
         assert {(r["file"], r["batch_id"]) for r in numbered.collect()} == {("a", 0), ("b", 1)}
 
     assert _tasks_in_python(spark, work) == 0
+
+
+def test_states_reach_their_batches_without_python_workers(spark):
+    records = spark.createDataFrame([(0, [1.0]), (1, [1.0])], "batch_id bigint, features array<double>")
+    states = [StreamState([[0.0], [5.0]], [1.0, 1.0]), StreamState([[-9.0], [2.0]], [1.0, 1.0])]
+
+    def work():
+        found = kmeans.assign_by_batch(records, states, [0, 1]).collect()
+        assert {r["batch_id"]: r["cluster"] for r in found} == {0: 0, 1: 1}
+
+    assert _tasks_in_python(spark, work) == 0
