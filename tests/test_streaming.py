@@ -331,3 +331,12 @@ def test_states_reach_their_batches_without_python_workers(spark):
         assert {r["batch_id"]: r["cluster"] for r in found} == {0: 0, 1: 1}
 
     assert _tasks_in_python(spark, work) == 0
+
+
+def test_close_records_are_found_without_python_workers(spark):
+    records = spark.createDataFrame([(0, [1.0]), (0, [2.4])], "batch_id bigint, features array<double>")
+
+    def work():
+        assert kmeans._close_records(records, {0: ([[0.0], [5.0]], 0.2)}) == {0: [(0, [2.4])]}
+
+    assert _tasks_in_python(spark, work) == 0
