@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from clustrum.llm import near_duplicates
 from clustrum.llm.near_duplicates import group_near_duplicates
@@ -67,3 +68,13 @@ def test_empty_table_and_repeated_rows(spark):
     assert sorted(tuple(r) for r in group_near_duplicates(docs.dropna()).collect()) == [
         (4, 1, 4, True), (4, 1, 4, True), (7, 1, 4, False)]
     assert group_near_duplicates(docs).where("doc_id is null and component_id is null").count() == 1
+
+
+def test_texts_are_packed_before_they_are_shuffled(spark):
+    documents = spark.createDataFrame([(i, f"word {i % 2} and more") for i in range(6)], "doc_id long, text string")
+    dealt = documents.select("doc_id", F.lit(4).cast("long").alias("size"), F.lit(0).alias("family"), F.lit(0).alias("tile"),
+                             F.lit(0).alias("chunk"), F.col("doc_id").alias("label")).where("doc_id < 5")
+    tied = near_duplicates._tied(documents, dealt, 2, 0.8)
+    shuffled = [line for line in tied._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in line]
+    assert len(shuffled) == 1 and "Inner" in shuffled[0], "whole texts are not joined before"
+    assert {frozenset(r) for r in tied.collect()} == {frozenset(p) for p in [(2, 0), (4, 0), (3, 1)]}
