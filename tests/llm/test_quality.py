@@ -1,5 +1,7 @@
 """Co-training of document quality against a plain recomputation; all texts are made up for the tests."""
 
+import weakref
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -55,3 +57,19 @@ def test_empty_tables_and_single_labels(spark, documents):
     for rows in (documents, documents.limit(0), documents.drop("source")):
         kept = rate_quality(rows, train_quality_model(rows, none)).where("keep").count()
         assert kept == rows.where(F.length("text") > 0).count()
+
+
+def test_training_gives_its_memory_back(spark, documents, monkeypatch):
+    """The session's own process lives on, so the training rows have to be gone when memory is released."""
+    made, left = [], []
+    fit = quality.Labelled.fit
+
+    def spy(rows, *args):
+        made.append(weakref.ref(rows))
+        return fit(rows, *args)
+
+    monkeypatch.setattr(quality.Labelled, "fit", spy)
+    monkeypatch.setattr(quality, "release_memory", lambda: left.append(sum(r() is not None for r in made)))
+    labels = spark.createDataFrame([(i, int(i < 36)) for i in range(0, 72, 2)], "doc_id long, quality int")
+    train_quality_model(documents, labels, rounds=1)
+    assert len(made) == 2 and left == [0]
